@@ -16,7 +16,7 @@ UTC = "UTC"
 
 
 def build_session(app_name: str = "starmart", master: str = "local[*]",
-                  shuffle_partitions: int = 8) -> SparkSession:
+                  shuffle_partitions: int = 8, driver_memory: str = "8g") -> SparkSession:
     """A session configured the way the jobs expect: UTC, adaptive execution, no web UI."""
     spark = (
         SparkSession.builder.master(master)
@@ -26,6 +26,7 @@ def build_session(app_name: str = "starmart", master: str = "local[*]",
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", UTC)
         .config("spark.ui.enabled", "false")
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.sources.partitionOverwriteMode", "static")
         .getOrCreate()
     )
