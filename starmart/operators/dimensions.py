@@ -95,3 +95,29 @@ def time_dim_hourly(fact: DataFrame, keep_null: bool = False) -> DataFrame:
         iso_week(t).alias("week"), F.month(t).cast("string").alias("month"),
         F.year(t).alias("year"), weekday_from_zero(t).cast("string").alias("weekday"),
     )
+
+
+def users_dim_hourly(plays: DataFrame) -> DataFrame:
+    """Hourly users: distinct (userid, first_name, last_name, gender, level) of plays."""
+    return users_dim(plays).withColumnRenamed("user_id", "userid")
+
+
+def songs_dim_hourly(catalogue: DataFrame) -> DataFrame:
+    """Hourly songs: distinct (songid, title, artistid, year, duration), the duration
+    rounded to whole seconds (halves away from zero), as the hourly staging stores it."""
+    return catalogue.select(
+        F.col("song_id").alias("songid"), "title", F.col("artist_id").alias("artistid"),
+        F.col("year").try_cast("int").alias("year"),
+        F.col("duration").cast("decimal(18,0)").alias("duration"),
+    ).distinct()
+
+
+def artists_dim_hourly(catalogue: DataFrame) -> DataFrame:
+    """Hourly artists: distinct (artistid, name, location, latitude, longitude), with the
+    coordinates rounded to whole degrees."""
+    return catalogue.select(
+        F.col("artist_id").alias("artistid"), F.col("artist_name").alias("name"),
+        F.col("artist_location").alias("location"),
+        F.col("artist_latitude").cast("decimal(18,0)").alias("latitude"),
+        F.col("artist_longitude").cast("decimal(18,0)").alias("longitude"),
+    ).distinct()
