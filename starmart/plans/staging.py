@@ -172,16 +172,17 @@ def validate_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
           ["malformed_lines", "bad_records", "good_records", "extra_key_records"]])
 
 
-def conform_log_types(log: DataFrame) -> DataFrame:
+def conform_log_types(log: DataFrame, text_bytes: int | None = WAREHOUSE_TEXT_BYTES) -> DataFrame:
     """Parsed log records converted to the warehouse staging types, with ``reason`` null for
-    rows that fit and ``bad_value`` or ``too_long`` for rows that do not."""
+    rows that fit and ``bad_value`` or ``too_long`` (text over ``text_bytes``; no limit when
+    None) for rows that do not."""
     user = F.col("userId")
     user_ok = user.isNull() | (user == "") | user_id_strict(user).isNotNull()
     ints = ["itemInSession", "sessionId", "status"]
     ints_ok = [F.col(c).isNull() | F.col(c).try_cast("int").isNotNull() for c in ints]
     texts = [c for c in LOG_FIELDS if WAREHOUSE_LOG_TYPES[c] == "string"]
-    too_long = F.greatest(*[F.coalesce(octet_length(c) > WAREHOUSE_TEXT_BYTES, F.lit(False))
-                            for c in texts])
+    too_long = F.lit(False) if text_bytes is None else F.greatest(
+        *[F.coalesce(octet_length(c) > text_bytes, F.lit(False)) for c in texts])
     fits = user_ok
     for ok in ints_ok:
         fits = fits & ok

@@ -57,12 +57,14 @@ def overwrite(df: DataFrame, path: str, partition_by: list[str] | None = None) -
 
 def replace_gated(spark: SparkSession, df: DataFrame, path: str,
                   gate: Callable[[DataFrame], None] | None = None,
-                  partition_by: list[str] | None = None) -> DataFrame:
+                  partition_by: list[str] | None = None,
+                  staging_base: str | None = None) -> DataFrame:
     """Replace the dataset at ``path`` only after its new rows pass ``gate``.
 
-    The rows are computed once, into a staged copy next to the target; ``gate`` gets the
+    The rows are computed once, into a staged copy next to the target (or next to
+    ``staging_base``, which must lie outside any dataset being read); ``gate`` gets the
     staged rows and raises to stop the replace.  Returns the dataset as read back."""
-    staged = f"{path.rstrip('/')}.staged-{uuid.uuid4().hex[:12]}"
+    staged = f"{(staging_base or path).rstrip('/')}.staged-{uuid.uuid4().hex[:12]}"
     overwrite(df, staged, partition_by)
     rows = read_dataset(spark, staged, df.schema)
     try:
@@ -81,7 +83,7 @@ def replace_slice(spark: SparkSession, df: DataFrame, path: str, column: str, va
     ``df`` holds the slice's rows without the partition column.  An empty slice still
     replaces (and so empties) that partition."""
     target = f"{path.rstrip('/')}/{column}={value}"
-    replace_gated(spark, df, target, gate)
+    replace_gated(spark, df, target, gate, staging_base=path)
 
 
 def write_sorted(df: DataFrame, path: str, sort_by: list[str], mode: str = "overwrite") -> None:
