@@ -102,3 +102,19 @@ def write_bucketed(df: DataFrame, table: str, path: str, bucket_by: str, buckets
     if sort_by:
         w = w.sortBy(*sort_by)
     w.saveAsTable(table)
+
+
+def replace_partitions(spark: SparkSession, df: DataFrame, path: str,
+                       partition_by: list[str]) -> None:
+    """Replace exactly the partitions that ``df`` has rows for, leaving all others.
+
+    The rows may be computed from the target itself (a merge): they are written to a staged
+    copy first, and the target's partitions are then overwritten from that copy."""
+    staged = f"{path.rstrip('/')}.staged-{uuid.uuid4().hex[:12]}"
+    overwrite(df, staged, partition_by)
+    try:
+        rows = read_dataset(spark, staged, df.schema)
+        (_writer(rows, partition_by).mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").parquet(path))
+    finally:
+        remove_own(spark, staged)
