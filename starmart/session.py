@@ -26,6 +26,7 @@ def build_session(app_name: str = "starmart", master: str = "local[*]",
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", UTC)
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", driver_memory)
         .config("spark.sql.sources.partitionOverwriteMode", "static")
         .getOrCreate()
