@@ -7,7 +7,7 @@ from starmart.sources import json_records as jr
 from starmart.specs import (
     HOURLY_LOG_COLUMNS, HOURLY_LOG_TYPES, LOG_FIELDS, WAREHOUSE_LOG_TYPES,
 )
-from tests import reference_json as ref
+from tests import plain_json_rules as ref
 
 WAREHOUSE_FIELDS = [(c, c, WAREHOUSE_LOG_TYPES[c]) for c in LOG_FIELDS]
 
