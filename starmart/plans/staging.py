@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from starmart.functions.keys import user_id_strict
 from starmart.functions.text import octet_length
 from starmart.operators.identity import with_identity
-from starmart.session import scratch_path
+from starmart.session import checkpoint_root, scratch_path
 from starmart.sinks import datasets
 from starmart.sources import json_records as jr
 from starmart.sources.tables import log_json_paths, log_lines, play_log, song_files
@@ -85,7 +85,12 @@ def load_song_files_inferred(files: DataFrame) -> DataFrame:
 def stage(spark: SparkSession, loaded: DataFrame, columns: list[str], table_path: str,
           quarantine_path: str, source_keys: list[str], id_column: str | None = None) -> DataFrame:
     """Replace the staging table with the good records (numbered when ``id_column``) and the
-    quarantine beside it with the rejects; return the staging table as read back."""
+    quarantine beside it with the rejects; return the staging table as read back.
+
+    The text is parsed once: the loaded rows go to a reliable checkpoint in the cluster's
+    checkpoint folder, and both tables are split from it."""
+    checkpoint_root(spark)
+    loaded = loaded.checkpoint(eager=True)
     good = jr.good(loaded).select(*columns)
     if id_column:
         good = with_identity(good, id_column)

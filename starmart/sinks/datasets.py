@@ -17,10 +17,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
-def _writer(df: DataFrame, partition_by: list[str] | None):
-    if partition_by:
-        return df.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
-    return df.write
+def _writer(df: DataFrame, partition_by: list[str] | None, many_values: bool = False):
+    """A writer partitioned by ``partition_by``.
+
+    Large rows per partition value (facts by month): rebalance on the partition columns,
+    so adaptive execution sizes the write tasks by bytes and splits a hot value over
+    several tasks.  Many small partition values (songs by year and artist): hash the rows
+    over the session's shuffle partitions, so the many small files are written by many
+    tasks at once instead of the one task a byte-sized rebalance would leave."""
+    if not partition_by:
+        return df.write
+    if many_values:
+        n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return df.repartition(n, *partition_by).write.partitionBy(*partition_by)
+    return df.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -49,9 +59,10 @@ def append(df: DataFrame, path: str, partition_by: list[str] | None = None) -> N
     _writer(df, partition_by).mode("append").parquet(path)
 
 
-def overwrite(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+def overwrite(df: DataFrame, path: str, partition_by: list[str] | None = None,
+              many_values: bool = False) -> None:
     """Replace the whole dataset (every partition) with the rows."""
-    (_writer(df, partition_by).mode("overwrite")
+    (_writer(df, partition_by, many_values).mode("overwrite")
      .option("partitionOverwriteMode", "static").parquet(path))
 
 
