@@ -87,3 +87,42 @@ def schema_of(types: dict[str, str], columns: list[str] | None = None) -> T.Stru
 def raw_log_schema(with_src_file: bool = True) -> T.StructType:
     cols = (["src_file"] if with_src_file else []) + LOG_FIELDS
     return schema_of({"src_file": "string", **RAW_LOG_TYPES}, cols)
+
+
+# Star-schema tables of the warehouse and hourly profiles: column types in order, and the
+# columns that must not be null.
+WAREHOUSE_TABLES = {
+    "staging_events": {"eventId": "bigint", **{f: WAREHOUSE_LOG_TYPES[f] for f in LOG_FIELDS}},
+    "staging_songs": {f: WAREHOUSE_SONG_TYPES[f] for f in SONG_FIELDS},
+    "songplays": {"songplay_id": "bigint", "start_time": "timestamp_ntz", "user_id": "int",
+                  "level": "string", "song_id": "string", "artist_id": "string",
+                  "session_id": "int", "location": "string", "user_agent": "string"},
+    "users": {"user_id": "int", "first_name": "string", "last_name": "string",
+              "gender": "string", "level": "string"},
+    "songs": {"song_id": "string", "title": "string", "artist_id": "string", "year": "int",
+              "duration": "double"},
+    "artists": {"artist_id": "string", "name": "string", "location": "string",
+                "latitude": "double", "longitude": "double"},
+    "time": {"start_time": "timestamp_ntz", "hour": "int", "day": "int", "week": "int",
+             "month": "int", "year": "int", "weekday": "int"},
+}
+HOURLY_TABLES = {
+    "staging_events": {c: HOURLY_LOG_TYPES[c] for c in HOURLY_LOG_COLUMNS},
+    "staging_songs": {c: HOURLY_SONG_TYPES[c] for c in HOURLY_SONG_COLUMNS},
+    "songplays": {"playid": "string", "start_time": "timestamp_ntz", "userid": "int",
+                  "level": "string", "songid": "string", "artistid": "string",
+                  "sessionid": "int", "location": "string", "user_agent": "string"},
+    "users": {"userid": "int", "first_name": "string", "last_name": "string",
+              "gender": "string", "level": "string"},
+    "songs": {"songid": "string", "title": "string", "artistid": "string", "year": "int",
+              "duration": "decimal(18,0)"},
+    "artists": {"artistid": "string", "name": "string", "location": "string",
+                "latitude": "decimal(18,0)", "longitude": "decimal(18,0)"},
+    "time": {"start_time": "timestamp_ntz", "hour": "int", "day": "int", "week": "int",
+             "month": "string", "year": "int", "weekday": "string"},
+}
+REQUIRED_COLUMNS = {
+    "songplays": ["start_time", "user_id", "playid", "userid"],
+    "users": ["user_id", "userid"], "songs": ["song_id", "songid"],
+    "artists": ["artist_id", "artistid"], "time": ["start_time"],
+}
