@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from starmart.functions.keys import user_id_int, user_id_strict
 from starmart.functions.time import epoch_ms_to_timestamp
 from starmart.operators.sequence import gap_sessions, with_next, with_previous
-from starmart.session import use_utc
+from starmart.session import scratch_path, use_utc
+from starmart.sinks import datasets
 from starmart.sources.tables import play_log
 from starmart.specs import CANCEL_PAGE, LOG_FIELDS, PLAY_PAGE
 
@@ -110,13 +111,49 @@ def level_history(records: DataFrame) -> DataFrame:
                        F.col("to_ts").isNull().alias("is_current"))
 
 
-def users_level_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """History of each user's subscription level as validity intervals; late records are
-    placed by their time, not by arrival."""
-    r = _log(spark, data_dir)
-    r = r.select(user_id_strict("userId").alias("user_id"), "ts", "itemInSession", "level")
+HISTORY_BUCKETS = 64
+
+
+def level_records(log: DataFrame) -> DataFrame:
+    """(user_id, ts, itemInSession, level) of records with a digit user id, a time and a
+    level, once each, with the user's storage bucket."""
+    r = log.select(user_id_strict("userId").alias("user_id"), "ts", "itemInSession", "level")
     r = r.where(F.col("user_id").isNotNull() & F.col("ts").isNotNull() & F.col("level").isNotNull())
-    return level_history(r)
+    return r.distinct().withColumn("bucket", F.pmod(F.col("user_id"), F.lit(HISTORY_BUCKETS)))
+
+
+def merge_level_history(spark: SparkSession, batch: DataFrame, root: str) -> None:
+    """Merge a batch of log records into the stored level history below ``root``.
+
+    The store keeps each user's level records (partitioned by user bucket) beside the
+    history; a late record can split or join intervals, so the history of every bucket the
+    batch touches is derived again from its records and replaces that bucket only."""
+    records, history = f"{root}/level_records", f"{root}/level_history"
+    batch_records = level_records(batch)
+    # the buckets this batch touches: a small list, taken before the records are replaced
+    touched = [r[0] for r in batch_records.select("bucket").distinct().collect()]
+    merged = batch_records
+    if datasets.exists(spark, records):
+        stored = datasets.read_dataset(spark, records).where(F.col("bucket").isin(*touched))
+        merged = stored.unionByName(batch_records).distinct()
+    datasets.replace_partitions(spark, merged, records, ["bucket"])
+    recs = datasets.read_dataset(spark, records).where(F.col("bucket").isin(*touched))
+    hist = level_history(recs).withColumn("bucket", F.pmod(F.col("user_id"),
+                                                           F.lit(HISTORY_BUCKETS)))
+    datasets.replace_partitions(spark, hist, history, ["bucket"])
+
+
+def users_level_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """History of each user's subscription level as validity intervals, merged into the
+    stored history one delivery month at a time, newest first: late records are placed by
+    their time, not by arrival."""
+    from starmart.plans.merges import batches_by_month
+    use_utc(spark)
+    root = scratch_path(spark, "level-history")
+    for batch in batches_by_month(play_log(spark, data_dir)):
+        merge_level_history(spark, batch, root)
+    return datasets.read_dataset(spark, f"{root}/level_history").select(
+        "user_id", "level", "valid_from", "valid_to", "is_current")
 
 
 SESSIONIZE_BY_GAP_SQL = """
