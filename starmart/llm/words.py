@@ -23,7 +23,7 @@ NOT_ALPHANUMERIC = (_CODES < 128) & ~np.isin(_CODES, np.frombuffer(
 WHITE_SPACE = np.isin(_CODES, [0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D])
 
 LOWER = np.where((_CODES >= 65) & (_CODES <= 90), _CODES + 32, _CODES).astype(np.uint8)
-_VALUES = np.random.default_rng(20180).integers(1, 1 << 63, 256, dtype=np.uint64)[LOWER]
+_VALUES = np.random.default_rng(20180).integers(1, 1 << 63, 256, dtype=np.uint64)
 _STEP = 0x9E3779B97F4A7C15
 _STEP_BACK = pow(_STEP, -1, 1 << 64)
 _powers: dict[int, np.ndarray] = {}
@@ -48,6 +48,13 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h
 
 
+def hash_ranges(raw: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A hash of the bytes from each begin to its end, the same wherever they stand."""
+    total = np.zeros(len(raw) + 1, np.uint64)
+    np.cumsum(_VALUES[raw] * _power(_STEP, len(raw)), out=total[1:])
+    return mix((total[end] - total[begin]) * _power(_STEP_BACK, len(raw) + 1)[begin])
+
+
 @dataclass
 class Words:
     """Words of consecutive texts: text i has words first[i] to first[i + 1]."""
@@ -95,10 +102,7 @@ def words_of(raw: np.ndarray, at: np.ndarray, separators: np.ndarray) -> Words:
     edges = at[(at > 0) & (at < len(raw))]
     starts[edges], ends[edges] = inside[edges], inside[edges - 1]
     begin, end = np.flatnonzero(starts), np.flatnonzero(ends)
-    total = np.zeros(len(raw) + 1, np.uint64)
-    np.cumsum(_VALUES[raw] * _power(_STEP, len(raw)), out=total[1:])
-    hashes = mix((total[end] - total[begin]) * _power(_STEP_BACK, len(raw))[begin])
-    return Words(np.searchsorted(begin, at), hashes)
+    return Words(np.searchsorted(begin, at), hash_ranges(LOWER[raw], begin, end))
 
 
 def word_slices(texts: pa.Array, separators: np.ndarray) -> Iterator[Words]:
