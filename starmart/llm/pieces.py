@@ -26,7 +26,9 @@ from starmart.sources.tables import read_table
 MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
 #: Bytes of text whose distinct words are encoded together.
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 8 << 20
+#: Words that the library encodes as one text when results are checked.
+CHECKED_TOGETHER = 256
 #: Longer words are merged one by one, with a heap.
 SIDE_BY_SIDE = 32
 NO_PAIR = np.iinfo(np.int32).max
@@ -48,6 +50,9 @@ class PieceEncoder:
         for piece, i in self.ids.items():
             if len(piece) == 1:
                 self.of_char[ord(piece)] = i
+        for byte, i in self.of_byte.items():
+            if byte < 128 and self.of_char[byte] < 0:
+                self.of_char[byte] = i
         pairs = sorted((self.ids[x[:k]] * n + self.ids[x[k:]], i) for x, i in self.ids.items()
                        for k in range(1, len(x)) if x[:k] in self.ids and x[k:] in self.ids)
         self.n_pieces = n
@@ -126,15 +131,13 @@ class PieceEncoder:
         order = np.argsort(which := np.concatenate(which), kind="stable")
         return np.concatenate(ids)[order], np.bincount(which, minlength=len(words))
 
-    def check(self, words: list[str], ids: np.ndarray) -> None:
-        """Raises an error if the library encodes the words, one after another, differently."""
-        text = "".join(words)
-        plain = text.replace(SPACE, " ")[1:]
-        same = self.library.normalize(plain) == text
-        theirs = self.library.encode(plain, num_threads=1) if same else [
-            i for w in words for i in self.library.encode(w.replace(SPACE, " ").removeprefix(" "))]
-        if not np.array_equal(ids, theirs):
-            raise ValueError("the sentencepiece library encodes some words differently")
+    def agrees(self, words: list[str], ids: np.ndarray) -> bool | None:
+        """Whether the library encodes the words alike; None if its spaces can't be restored."""
+        texts = ["".join(words[i:i + CHECKED_TOGETHER]) for i in range(0, len(words), CHECKED_TOGETHER)]
+        plain = [x.replace(SPACE, " ").removeprefix(" ") for x in texts]
+        if self.library.normalize(plain) != texts:
+            return None
+        return np.array_equal(ids, [i for x in self.library.encode(plain, num_threads=1) for i in x])
 
     def encode(self, texts: list[str]) -> pa.ListArray:
         """All ids of each text, the end id last."""
@@ -150,8 +153,7 @@ class PieceEncoder:
         _, first, word = np.unique(hash_ranges(raw, begin, end), return_index=True, return_inverse=True)
         words = [raw[b:e].tobytes().decode() for b, e in zip(begin[first], end[first], strict=True)]
         ids, size = self.encode_words(words) if words else (np.zeros(0, np.int32), np.zeros(0, np.int64))
-        if words:
-            self.check(words, ids)
+        same = self.agrees(words, ids)
         ids, size = np.append(ids, np.int32(self.library.eos_id())), np.append(size, 1)
         ends = np.searchsorted(begin, at)
         word = np.insert(word, ends[1:], len(words))  # the end id closes each text
@@ -159,7 +161,12 @@ class PieceEncoder:
         total = np.cumsum(n)
         source = np.arange(total[-1] if len(n) else 0) + np.repeat((np.cumsum(size) - size)[word] - total + n, n)
         stop = np.concatenate([[0], total])[ends + np.arange(len(at))]
-        return pa.ListArray.from_arrays(pa.array(stop, pa.int32()), pa.array(ids[source]))
+        found = pa.ListArray.from_arrays(pa.array(stop, pa.int32()), pa.array(ids[source]))
+        if same is None:
+            same = found.to_pylist() == self.library.encode(texts, add_eos=True, num_threads=1)
+        if not same:
+            raise ValueError("the sentencepiece library encodes some of these texts differently")
+        return found
 
 
 def read_model(folder: str | None = None, name: str = MODEL) -> bytes:
@@ -187,7 +194,9 @@ def decode_pieces(ids: Column, model: bytes) -> Column:
     def decode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         library = sentencepiece.SentencePieceProcessor(model_proto=model)
         for column in columns:
-            yield pa.array([library.decode(x.as_py() or []) for x in column], pa.string())
+            column = column.fill_null([]) if column.null_count else column
+            flat, at = column.values.to_numpy(), column.offsets.to_numpy()
+            yield pa.array([library.decode(flat[a:b].tolist()) for a, b in zip(at[:-1], at[1:], strict=True)], pa.string())
 
     return decode.asNondeterministic()(ids)
 

@@ -57,10 +57,14 @@ def hash_ranges(raw: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarr
 
 @dataclass
 class Words:
-    """Words of consecutive texts: text i has words first[i] to first[i + 1]."""
+    """Words of consecutive texts: text i has words first[i] to first[i + 1].
+
+    heads, where asked for, has hashes of the words' first few bytes.
+    """
 
     first: np.ndarray
     hashes: np.ndarray
+    heads: np.ndarray | None = None
 
     @property
     def counts(self) -> np.ndarray:
@@ -91,10 +95,10 @@ def slices(at: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int]
         low = high
 
 
-def words_of(raw: np.ndarray, at: np.ndarray, separators: np.ndarray) -> Words:
+def words_of(raw: np.ndarray, at: np.ndarray, separators: np.ndarray, head: int = 0) -> Words:
     """Hashes of the words of some texts, given as bytes and offsets from 0."""
     if not len(raw):
-        return Words(np.zeros(len(at), np.int64), np.zeros(0, np.uint64))
+        return Words(np.zeros(len(at), np.int64), np.zeros(0, np.uint64), np.zeros(0, np.uint64))
     inside = ~separators[raw]
     starts, ends = np.empty(len(raw) + 1, bool), np.empty(len(raw) + 1, bool)
     starts[0], starts[-1], starts[1:-1] = inside[0], False, inside[1:] & ~inside[:-1]
@@ -102,14 +106,16 @@ def words_of(raw: np.ndarray, at: np.ndarray, separators: np.ndarray) -> Words:
     edges = at[(at > 0) & (at < len(raw))]
     starts[edges], ends[edges] = inside[edges], inside[edges - 1]
     begin, end = np.flatnonzero(starts), np.flatnonzero(ends)
-    return Words(np.searchsorted(begin, at), hash_ranges(LOWER[raw], begin, end))
+    raw = LOWER[raw]
+    return Words(np.searchsorted(begin, at), hash_ranges(raw, begin, end),
+                 hash_ranges(raw, begin, np.minimum(end, begin + head)) if head else None)
 
 
-def word_slices(texts: pa.Array, separators: np.ndarray) -> Iterator[Words]:
+def word_slices(texts: pa.Array, separators: np.ndarray, head: int = 0) -> Iterator[Words]:
     """The words of a text column, in slices of bounded size that follow one another; at least one."""
     raw, at = text_bytes(texts)
     for low, high in [*slices(at)] or [(0, 0)]:
-        yield words_of(raw[at[low]:at[high]], at[low:high + 1] - at[low], separators)
+        yield words_of(raw[at[low]:at[high]], at[low:high + 1] - at[low], separators, head)
 
 
 def rolling(hashes: np.ndarray, k: int) -> np.ndarray:
