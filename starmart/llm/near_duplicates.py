@@ -161,7 +161,8 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     tied = _tied_groups(full.select("group", "size", "prefix"))
     texts = full.groupBy("one", "two").agg(
         F.min("doc_id").alias("first_id"), F.first("group").alias("group"), F.first("size").alias("size"))
-    members = texts.join(tied, texts["group"] == tied["node"]).select("component", "first_id", "size")
+    members = texts.join(tied, texts["group"] == tied["node"], "left").select(
+        F.coalesce("component", "group").alias("component"), "first_id", "size")
     blocks = members.groupBy("component").agg(F.count("*").alias("texts"), F.sum("size").alias("shingles")).where("texts > 1")
     part, parts = F.pmod(F.xxhash64("first_id"), F.col("parts")), F.ceil(F.greatest(
         F.col("texts") / TEXTS_TOGETHER, F.col("shingles") / SHINGLES_TOGETHER)).cast("int")
