@@ -9,6 +9,9 @@ DataFrame functions are used.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from starmart.session import scratch_path
@@ -29,8 +32,8 @@ KINDS = {
     "name": r"\b(?:" + "|".join(t for own in TITLES.values() for t in own) + r")\b\.? \p{Lu}[\p{L}'-]+",
 }
 ENTITY = "|".join(KINDS.values())
-#: What every text with an entity holds; much faster to look for.
-HINT = "[@0-9]|" + "|".join(t for own in TITLES.values() for t in own)
+#: One of these is in every text with an entity; looking for them is much faster than a pattern.
+HINTS = ["@", *"0123456789", *[t for own in TITLES.values() for t in own]]
 #: Syllables of made-up names, by script.
 SYLLABLES = {
     "latin": ["ba", "de", "fi", "go", "lu", "ma", "ne", "pi", "ro", "su", "ta", "ve", "wi", "zo", "ka", "li"],
@@ -42,7 +45,8 @@ MOST_ATTEMPTS = 50
 
 
 def _has_entity(text: Column) -> Column:
-    return F.coalesce(text.rlike(HINT) & text.rlike(ENTITY), F.lit(False))
+    hinted = reduce(or_, [text.contains(x) for x in HINTS])
+    return F.coalesce(hinted & text.rlike(ENTITY), F.lit(False))
 
 
 def _kind(value: Column) -> Column:
