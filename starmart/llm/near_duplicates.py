@@ -4,7 +4,7 @@ Two sets that are alike enough must share elements among the first ones of each,
 for all sets.  The join works on these prefixes:
 
 1. Documents with the same prefix and set size form one group, so copies cost no more than one text.
-2. Only prefix elements that several groups hold matter.  A group with too few of them has no
+2. Only prefix elements that several documents hold matter.  A group with too few of them has no
    partner; of the others' the rarest are compared, and groups that share one are tied together.
 3. Tied groups are expanded to their distinct texts, and these are verified against each other exactly,
    in blocks of bounded size.
@@ -28,7 +28,7 @@ WORDS = 5
 #: Two sets are alike when this share (in hundredths) of their union is common.
 ALIKE = 75
 #: Prefixes are longer than one common element needs, by this share of the set, so that more must be common.
-EXTRA = 0.15
+EXTRA = 0.12
 #: Texts and shingles verified together.
 TEXTS_TOGETHER, SHINGLES_TOGETHER = 1500, 1_500_000
 #: Chosen texts are sent to all tasks up to this number of ids, and joined by a shuffle beyond it.
@@ -72,11 +72,10 @@ def _tied_groups(groups: DataFrame) -> DataFrame:
     """(node, component) of groups that may hold alike texts."""
     spark = groups.sparkSession
     elements = groups.select("group", "size", F.explode("prefix").alias("element"))
-    shared = elements.groupBy("element").agg(
-        F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("n")).where("low < high")
+    shared = elements.groupBy("element").agg(F.count("*").alias("n")).where("n > 1")
     held = F.array_sort(F.collect_set(F.struct("n", "element")))
     common = _least_common(F.col("size"))
-    rare = (elements.join(shared.select("element", "n"), "element").groupBy("group", "size").agg(held.alias("held"))
+    rare = (elements.join(shared, "element").groupBy("group", "size").agg(held.alias("held"))
             .where(F.size("held") >= common)
             .select("group", F.explode(F.slice("held", F.lit(1), F.size("held") - common + 1)["element"]).alias("element")))
     path = scratch_path(spark, "rare-elements")
