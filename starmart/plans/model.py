@@ -12,7 +12,8 @@ from starmart.operators import dimensions as dims
 from starmart.operators import facts
 from starmart.operators.identity import with_identity
 from starmart.operators.report import star_report as join_star_report
-from starmart.session import use_utc
+from starmart.session import scratch_path, use_utc
+from starmart.sinks import datasets
 from starmart.sources.tables import play_log, song_catalog
 
 
@@ -42,8 +43,11 @@ def time_dim_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def time_dim_lake(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Calendar parts of each distinct play millisecond, keeping ``ts`` (Sunday = 1)."""
-    return dims.time_dim_lake(_plays(spark, data_dir))
+    """Calendar parts of each distinct play millisecond, keeping ``ts`` (Sunday = 1), stored
+    by year and month and read back."""
+    rows, path = dims.time_dim_lake(_plays(spark, data_dir)), scratch_path(spark, "time-by-month")
+    datasets.overwrite(rows, path, ["year", "month"])
+    return datasets.read_dataset(spark, path, rows.schema).select(*rows.columns)
 
 
 def fact_plays_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:

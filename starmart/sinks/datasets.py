@@ -2,7 +2,9 @@
 
 A replace never empties the target before the new rows are known to be good: the rows are
 first written to a staged copy beside the target, the gate runs on that copy, and only then
-is the target overwritten from it.  A bad batch therefore leaves the old table in place.
+do the two change places by renaming.  A bad batch or a failed write therefore leaves the old
+table in place.  A table from an earlier run stays beside the new one, as ``<name>.replaced-...``,
+until its owner deletes it; one that this run wrote itself is deleted.
 Appends add files and never touch existing ones.  Partitioned writes rebalance the rows on
 the partition columns first, so that a hot partition value (one month, one artist) is split
 over several tasks by adaptive execution instead of landing in one.
@@ -17,6 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
+#: Datasets that this process wrote, which it may delete once they are replaced.
+_written: set[str] = set()
+
+
 def _writer(df: DataFrame, partition_by: list[str] | None, many_values: bool = False):
     """A writer partitioned by ``partition_by``.
 
@@ -47,6 +53,15 @@ def remove_own(spark: SparkSession, path: str) -> None:
     fs.delete(jpath, True)
 
 
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Move a folder to a name that is free; raises an error if storage refuses."""
+    jsource, jtarget = (spark._jvm.org.apache.hadoop.fs.Path(p) for p in (source, target))
+    fs = jsource.getFileSystem(spark._jsc.hadoopConfiguration())
+    fs.mkdirs(jtarget.getParent())
+    if not fs.rename(jsource, jtarget):
+        raise OSError(f"could not rename {source} to {target}")
+
+
 def read_dataset(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read a dataset from its root; partition columns come back as columns.  With a schema,
     partition values keep its types (text such as ``007`` stays text)."""
@@ -75,15 +90,28 @@ def replace_gated(spark: SparkSession, df: DataFrame, path: str,
     The rows are computed once, into a staged copy next to the target (or next to
     ``staging_base``, which must lie outside any dataset being read); ``gate`` gets the
     staged rows and raises to stop the replace.  Returns the dataset as read back."""
-    staged = f"{(staging_base or path).rstrip('/')}.staged-{uuid.uuid4().hex[:12]}"
-    overwrite(df, staged, partition_by)
-    rows = read_dataset(spark, staged, df.schema)
+    staged, replaced = (f"{(staging_base or path).rstrip('/')}.{what}-{uuid.uuid4().hex[:12]}"
+                        for what in ("staged", "replaced"))
     try:
+        overwrite(df, staged, partition_by)
         if gate is not None:
-            gate(rows)
-        overwrite(rows, path, partition_by)
-    finally:
+            gate(read_dataset(spark, staged, df.schema))
+    except Exception:
         remove_own(spark, staged)
+        raise
+    had_rows = exists(spark, path)
+    if had_rows:
+        rename(spark, path, replaced)
+    try:
+        rename(spark, staged, path)
+    except Exception:
+        if had_rows:
+            rename(spark, replaced, path)
+        raise
+    if had_rows and path in _written:
+        remove_own(spark, replaced)
+    _written.add(path)
+    spark.catalog.refreshByPath(path)
     return read_dataset(spark, path, df.schema)
 
 
@@ -120,12 +148,11 @@ def replace_partitions(spark: SparkSession, df: DataFrame, path: str,
     """Replace exactly the partitions that ``df`` has rows for, leaving all others.
 
     The rows may be computed from the target itself (a merge): they are written to a staged
-    copy first, and the target's partitions are then overwritten from that copy."""
+    copy first, and the target's partitions are then overwritten from that copy.  If that fails,
+    the copy stays, so no row is lost."""
     staged = f"{path.rstrip('/')}.staged-{uuid.uuid4().hex[:12]}"
     overwrite(df, staged, partition_by)
-    try:
-        rows = read_dataset(spark, staged, df.schema)
-        (_writer(rows, partition_by).mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").parquet(path))
-    finally:
-        remove_own(spark, staged)
+    rows = read_dataset(spark, staged, df.schema)
+    (_writer(rows, partition_by).mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").parquet(path))
+    remove_own(spark, staged)

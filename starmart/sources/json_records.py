@@ -3,7 +3,8 @@
 A record is text holding exactly one JSON object.  The text is parsed once into a
 ``VARIANT`` by Spark's own parser; to tell "one object" from "one object followed by more"
 (which the parser would silently accept), the text is parsed inside a one-element JSON
-list, so trailing text, a second object or a cut-off record makes the parse fail.
+list, so trailing text, a second object or a cut-off record makes the parse fail.  Text that
+closes this list itself is parsed inside an object as well, where it fails.
 
 Fields are looked up by exact top-level key (case counts) or by a JSON path.  A numeric
 column takes a JSON number or numeric text that converts exactly to its type; ``''`` and
@@ -24,6 +25,9 @@ MALFORMED = "malformed"
 BAD_VALUE = "bad_value"
 TOO_LONG = "too_long"
 
+WHOLE_TYPES = ("int", "bigint", "smallint", "tinyint")
+#: A decimal number, with an optional fraction and exponent.
+NUMBER = r"^\s*[+-]?\d+(\.\d+)?([eE][+-]?\d+)?\s*$"
 NUMERIC_PREFIXES = ("int", "bigint", "double", "decimal", "float", "smallint", "tinyint")
 
 
@@ -42,7 +46,9 @@ def one_object(text) -> Column:
     wrapped = F.try_parse_json(F.concat(F.lit("["), t, F.lit("]")))
     single = F.try_variant_get(wrapped, "$[1]", "variant").isNull()
     starts_object = F.ltrim(t).startswith("{")
-    return F.when(wrapped.isNotNull() & single & starts_object,
+    closes_list = t.rlike(r"\}\s*\]")
+    inside_object = F.try_parse_json(F.concat(F.lit('{"v":'), t, F.lit("}")))
+    return F.when(wrapped.isNotNull() & single & starts_object & (~closes_list | inside_object.isNotNull()),
                   F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
@@ -84,8 +90,14 @@ def fields_by_position(columns: list[str], types: dict[str, str], paths: list[st
 
 def typed_value(text: Column, data_type: str) -> Column:
     """Numeric text converted to ``data_type``; '' and null give null; text that does not
-    convert exactly also gives null (``bad_value`` tells the two apart)."""
-    return F.when(text != "", text.try_cast(data_type))
+    convert exactly also gives null (``bad_value`` tells the two apart).  Whole numbers may be
+    written with a fraction of zeros or an exponent, such as ``12.0`` and ``1e3``."""
+    if data_type in WHOLE_TYPES:
+        exact = text.try_cast("decimal(38,10)")
+        value = F.when(exact == F.floor(exact), exact.try_cast(data_type))
+    else:
+        value = text.try_cast(data_type)
+    return F.when(text.rlike(NUMBER), value)
 
 
 def bad_value(text: Column, data_type: str) -> Column:

@@ -10,7 +10,7 @@ import re
 
 INT_RANGE = {"int": (-(2 ** 31), 2 ** 31 - 1), "bigint": (-(2 ** 63), 2 ** 63 - 1)}
 _WS = re.compile(r"[ \t\n\x0b\f\r]*")
-_INT_TEXT = re.compile(r"[ \t\n\x0b\f\r]*[+-]?[0-9]+[ \t\n\x0b\f\r]*")
+_NUMBER_TEXT = re.compile(r"[ \t\n\x0b\f\r]*[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?[ \t\n\x0b\f\r]*")
 
 
 class _Num(str):
@@ -41,8 +41,6 @@ def one_object(text):
 def _number_value(raw: str, data_type: str):
     """A JSON number converted to the column type, or ``BAD``."""
     if data_type in INT_RANGE:
-        if "e" in raw.lower():
-            return BAD
         d = decimal.Decimal(raw)
         if d != d.to_integral_value():
             return BAD
@@ -58,12 +56,10 @@ def _number_value(raw: str, data_type: str):
 def _text_value(s: str, data_type: str):
     if s == "":
         return None
+    if not _NUMBER_TEXT.fullmatch(s):
+        return BAD
     if data_type in INT_RANGE:
-        if not _INT_TEXT.fullmatch(s):
-            return BAD
-        lo, hi = INT_RANGE[data_type]
-        v = int(s.strip())
-        return v if lo <= v <= hi else BAD
+        return _number_value(s.strip(), data_type)
     try:
         if data_type == "double":
             return float(s)
