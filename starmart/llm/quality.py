@@ -25,6 +25,8 @@ BYTE_SIZE, FILTERS = 6, 48
 #: Bytes of text scored at once; also the most text that training reads.
 AT_ONCE, TRAINING_BYTES = 1 << 18, 8 << 20
 EPOCHS, BATCH, RATE = 6, 48, 0.01
+#: Small samples are read more often, until the network has taken about this many steps.
+LEAST_STEPS = 400
 
 
 @dataclass
@@ -92,7 +94,8 @@ class ByteNetwork:
         """Adam steps over shuffled batches; the same rows in any order give the same network."""
         order = sorted(range(len(texts)), key=lambda i: (texts[i], labels[i]))
         rng, mean, spread, step = np.random.default_rng(self.seed), {}, {}, 0
-        for epoch in range(EPOCHS):
+        epochs = max(EPOCHS, LEAST_STEPS * BATCH // max(1, len(texts))) if texts else 0
+        for epoch in range(epochs):
             shuffled = rng.permutation(order)
             for i in range(0, len(shuffled), BATCH):
                 own = shuffled[i:i + BATCH]
@@ -102,7 +105,7 @@ class ByteNetwork:
                     mean[k] = 0.9 * mean.get(k, 0) + 0.1 * g
                     spread[k] = 0.99 * spread.get(k, 0) + 0.01 * g**2
                     move = mean[k] / (1 - 0.9**step) / (np.sqrt(spread[k] / (1 - 0.99**step)) + 1e-7)
-                    self.weights[k] = self.weights[k] - np.float32(RATE * 0.5**epoch) * move.astype(np.float32)
+                    self.weights[k] = self.weights[k] - np.float32(RATE * 0.5 ** (EPOCHS * epoch / epochs)) * move.astype(np.float32)
         return self
 
     def score(self, text: Column) -> Column:
