@@ -26,7 +26,7 @@ from starmart.sources.tables import read_table
 MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
 #: Bytes of text whose distinct words are encoded together.
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 2 << 20
 #: Words that the library encodes as one text when results are checked.
 CHECKED_TOGETHER = 256
 #: Longer words are merged one by one, with a heap.
@@ -175,15 +175,24 @@ def read_model(folder: str | None = None, name: str = MODEL) -> bytes:
         return f.read()
 
 
+def _encoded(encoder: PieceEncoder, texts: pa.Array) -> Iterator[pa.ListArray]:
+    """The ids of a text column, some megabytes of text at a time."""
+    for low, high in slices(text_bytes(texts)[1], BATCH_BYTES):
+        yield encoder.encode(texts[low:high].fill_null("").to_pylist())
+
+
+def _decoded(library: sentencepiece.SentencePieceProcessor, ids: pa.ListArray) -> pa.Array:
+    flat, at = ids.values.to_numpy(), ids.offsets.to_numpy()
+    return pa.array([library.decode(flat[a:b].tolist()) for a, b in zip(at[:-1], at[1:], strict=True)], pa.string())
+
+
 def encode_pieces(text: Column, model: bytes) -> Column:
     """The ids of each text, as the library gives them, the end id last; null counts as empty."""
     @F.arrow_udf("array<int>")
     def encode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = PieceEncoder(model)
         for column in columns:
-            texts, parts = column.fill_null(""), slices(text_bytes(column)[1], BATCH_BYTES)
-            yield pa.concat_arrays([encoder.encode(texts[low:high].to_pylist()) for low, high in parts]
-                                   or [pa.array([], pa.list_(pa.int32()))])
+            yield from _encoded(encoder, column)
 
     return encode.asNondeterministic()(text)
 
@@ -195,22 +204,33 @@ def decode_pieces(ids: Column, model: bytes) -> Column:
         library = sentencepiece.SentencePieceProcessor(model_proto=model)
         for column in columns:
             column = column.fill_null([]) if column.null_count else column
-            flat, at = column.values.to_numpy(), column.offsets.to_numpy()
-            yield pa.array([library.decode(flat[a:b].tolist()) for a, b in zip(at[:-1], at[1:], strict=True)], pa.string())
+            for low, high in slices(column.offsets.to_numpy(), BATCH_BYTES):
+                yield _decoded(library, column[low:high])
 
     return decode.asNondeterministic()(ids)
 
 
+def encode_and_decode(text: Column, model: bytes) -> Column:
+    """A struct of each text's ids and the text they decode to, made in one Python process per task."""
+    @F.arrow_udf("ids: array<int>, decoded: string")
+    def both(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = PieceEncoder(model)
+        for column in columns:
+            for ids in _encoded(encoder, column):
+                yield pa.StructArray.from_arrays([ids, _decoded(encoder.library, ids)], ["ids", "decoded"])
+
+    return both.asNondeterministic()(text)
+
+
 def piece_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """How many pieces every document has, with digests of its ids and of the text they decode to."""
     model = read_model(tokenizer_dir)
-    ids = F.col("ids")
+    ids = F.col("read.ids")
     return (read_table(spark, data_dir, "documents")
-            .select("doc_id", encode_pieces(F.col("text"), model).alias("ids"))
-            .select("doc_id", ids, decode_pieces(ids, model).alias("decoded"))
+            .select("doc_id", encode_and_decode(F.col("text"), model).alias("read"))
             .select("doc_id", F.size(ids).cast("bigint").alias("n_tokens"),
                     F.sha2(F.concat_ws(" ", ids.cast("array<string>")), 256).alias("ids_sha256"),
-                    F.sha2("decoded", 256).alias("decoded_sha256")))
+                    F.sha2("read.decoded", 256).alias("decoded_sha256")))
 
 
 def through_pieces(docs: DataFrame, model: bytes) -> DataFrame:
@@ -218,6 +238,6 @@ def through_pieces(docs: DataFrame, model: bytes) -> DataFrame:
 
     Null texts stay null; all other columns and rows stay as they are.
     """
-    text = F.when(F.col("text").isNotNull(), decode_pieces(encode_pieces(F.col("text"), model), model))
+    text = F.when(F.col("text").isNotNull(), encode_and_decode(F.col("text"), model)["decoded"])
     docs = docs.withColumn("text", text)
     return docs.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else docs
