@@ -2,8 +2,8 @@
 
 * warehouse: plays joined to users by id, to songs by title, and to artists by that song's
   artist id and the played artist name; every variant multiplies rows (inner joins).
-* lake: plays joined to time by ``ts``, users by text id, songs by title and artists by name,
-  the last two independently of each other, then deduplicated.
+* lake: plays with a time and a user id, joined to songs by title and to artists by name,
+  independently of each other, then deduplicated.
 * hourly: every play left-joined to raw catalogue rows by title, artist name and the rounded
   length; unmatched plays keep null ids, and a hash of session and second keys the row.
 
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.keys import play_hash_key, user_id_int
 from starmart.functions.numbers import round_whole
-from starmart.functions.time import epoch_ms_to_whole_second
+from starmart.functions.time import epoch_ms_to_text, epoch_ms_to_whole_second
 
 WAREHOUSE_FACT_COLUMNS = [
     "start_time", "user_id", "level", "song_id", "artist_id", "session_id", "location",
@@ -59,24 +59,22 @@ def fact_plays_warehouse(plays: DataFrame, users: DataFrame, songs: DataFrame,
     return joined.select(*WAREHOUSE_FACT_COLUMNS)
 
 
-def fact_plays_lake(plays: DataFrame, time: DataFrame, users: DataFrame, songs: DataFrame,
-                    artists: DataFrame) -> DataFrame:
-    """Distinct rows over every combination of a play, a time row with equal ``ts``, a users
-    row with equal text ``userId``, a song with its title and an artist with its name.
+def fact_plays_lake(plays: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFrame:
+    """Distinct rows over every combination of a play, a song with its title and an artist with
+    its name.
 
-    Because the result is deduplicated, each side is reduced to the distinct columns the
-    output needs before joining, which keeps the song x artist product per play small."""
-    t = time.select(F.col("ts").alias("t_ts"), "start_time", "year", "month").distinct()
-    u = users.select(F.col("userId").alias("u_userId")).distinct()
+    The time and user tables hold every non-null ``ts`` and ``userId`` of the plays, so joining
+    them could only drop nulls; a filter does that, and the time columns follow from ``ts``.
+    Each side is reduced to the distinct columns the output needs before joining, which keeps
+    the song x artist product per play small."""
+    t = epoch_ms_to_whole_second("ts")
+    p = plays.where(F.col("ts").isNotNull() & F.col("userId").isNotNull()).select(
+        epoch_ms_to_text("ts").alias("start_time"), F.year(t).alias("year"),
+        F.month(t).alias("month"), "userId", "level", "sessionId", "userAgent", "song",
+        "artist").distinct()
     s = songs.select("title", "song_id").distinct()
     a = artists.select(F.col("name").alias("artist_name"), "artist_id").distinct()
-    p = plays.select("ts", "userId", "level", "sessionId", "userAgent", "song", "artist").distinct()
-    joined = (
-        p.join(t, p.ts == t.t_ts)
-        .join(u, p.userId == u.u_userId)
-        .join(s, p.song == s.title)
-        .join(a, p.artist == a.artist_name)
-    )
+    joined = p.join(s, p.song == s.title).join(a, p.artist == a.artist_name)
     return joined.select(*LAKE_FACT_COLUMNS).distinct()
 
 

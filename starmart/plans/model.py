@@ -60,8 +60,7 @@ def fact_plays_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_plays_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     plays = _plays(spark, data_dir)
     cat = song_catalog(spark, data_dir)
-    return facts.fact_plays_lake(plays, dims.time_dim_lake(plays), dims.users_dim_text_id(plays),
-                                 dims.songs_dim(cat), dims.artists_dim(cat))
+    return facts.fact_plays_lake(plays, dims.songs_dim(cat), dims.artists_dim(cat))
 
 
 def fact_plays_hourly(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,6 +61,22 @@ def song_transition_pairs(spark: SparkSession, data_dir: str, min_count: int = 2
             .where(F.col("transitions") >= min_count))
 
 
+def next_song_suggestions(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """The ``k`` songs that most often follow each song directly in a session; a song's repeats
+    of itself are left out, and ties go to the smaller title, then artist."""
+    p = _ordered_plays(_log(spark, data_dir), ["song", "artist"])
+    last = F.coalesce("itemInSession", F.lit((1 << 63) - 1))  # plays without a position come last
+    p = with_previous(p.select("sessionId", "ts", last.alias("position"), "song", "artist"),
+                      ["sessionId"], "ts", ["ts", "position"], ["song", "artist"])
+    moved = (F.col("prev_song") != F.col("song")) | (F.col("prev_artist") != F.col("artist"))
+    pairs = p.where(F.col("prev_song").isNotNull() & moved).groupBy(
+        F.col("prev_song").alias("song"), F.col("prev_artist").alias("artist"),
+        F.col("song").alias("next_song"), F.col("artist").alias("next_artist")).agg(
+            F.count("*").alias("transitions"))
+    order = Window.partitionBy("song", "artist").orderBy(F.desc("transitions"), "next_song", "next_artist")
+    return pairs.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+
+
 def artist_transitions(log: DataFrame) -> DataFrame:
     """Weighted edges between the artists of consecutive plays in a session, when they differ."""
     p = _ordered_plays(log, ["artist"]).select("sessionId", "ts", "itemInSession", "artist",
@@ -179,6 +195,19 @@ SELECT from_song, from_artist, to_song, to_artist, count(*) AS transitions
 FROM t WHERE from_song IS NOT NULL GROUP BY ALL HAVING count(*) >= 2
 """
 
+NEXT_SONG_SUGGESTIONS_SQL = f"""
+WITH p AS (SELECT DISTINCT {", ".join(LOG_FIELDS)} FROM play_log
+           WHERE page = 'NextSong' AND sessionId IS NOT NULL AND ts IS NOT NULL
+             AND song IS NOT NULL AND artist IS NOT NULL),
+t AS (SELECT song, artist, lead(song) OVER w AS next_song, lead(artist) OVER w AS next_artist
+      FROM p WINDOW w AS (PARTITION BY sessionId ORDER BY ts, itemInSession NULLS LAST, song, artist)),
+c AS (SELECT song, artist, next_song, next_artist, count(*) AS transitions FROM t
+      WHERE next_song IS NOT NULL AND (song <> next_song OR artist <> next_artist) GROUP BY ALL)
+SELECT *, CAST(row_number() OVER (PARTITION BY song, artist
+                                  ORDER BY transitions DESC, next_song, next_artist) AS INTEGER) AS rank
+FROM c QUALIFY rank <= 5
+"""
+
 LEVEL_CHANGE_EVENTS_SQL = """
 WITH r AS (SELECT TRY_CAST(trim(userId) AS INTEGER) AS user_id, ts, itemInSession, page, level
            FROM play_log WHERE userId <> '' AND ts IS NOT NULL),

@@ -6,6 +6,7 @@ from tests.compare import assert_same_rows, duckdb_rows
 CASES = [
     ("sessionize_by_gap", s.sessionize_by_gap, s.SESSIONIZE_BY_GAP_SQL),
     ("song_transition_pairs", s.song_transition_pairs, s.SONG_TRANSITION_PAIRS_SQL),
+    ("next_song_suggestions", s.next_song_suggestions, s.NEXT_SONG_SUGGESTIONS_SQL),
     ("level_change_events", s.level_change_events, s.LEVEL_CHANGE_EVENTS_SQL),
     ("users_level_history", s.users_level_history, s.USERS_LEVEL_HISTORY_SQL),
 ]
