@@ -3,8 +3,9 @@
 Equal entities get equal replacements everywhere, also when they are written differently, and
 different entities get different ones, which are checked against each other and against all real
 entities.  Replacements follow from a secret key, so they can't be traced back without it.  They keep
-the format (separators, lengths, letter case), and names keep their title, gender and script.  Only
-DataFrame functions are used.
+the format (separators, lengths, letter case), and names keep their title, gender and script.  Each
+word of a name has its own replacement, so a full name and a later surname alone still belong together,
+and people who share only a part of their names stay apart.  Only DataFrame functions are used.
 """
 
 from __future__ import annotations
@@ -22,6 +23,15 @@ TITLES = {
     "male": ["Mr", "Herr", "Monsieur", "Señor", "Господин"],
     "female": ["Mrs", "Ms", "Miss", "Frau", "Madame", "Señora", "Госпожа"],
 }
+_ANY_TITLE = "|".join(t for own in TITLES.values() for t in own)
+#: A name's title with further titles after it, which stay as they are.
+TITLE = rf"\b(?:{_ANY_TITLE})\b\.?[ \u00A0](?:(?:Dr|Prof)\b\.?[ \u00A0])*+"
+#: A word of a name: no next title, no "Junior", and without a genitive's 's.
+NAME_WORD = (rf"(?!(?:{_ANY_TITLE}|Dr|Prof|Jr|Sr|Junior|Senior|I{{2,3}}|IV)(?!\p{{L}}))"
+             r"\p{Lu}['’]?[\p{L}\p{M}]++(?:['’-](?!s(?!\p{L}))[\p{L}\p{M}]++){0,9}+")
+#: What can stand before such a word: initials, and particles of surnames.
+BEFORE_WORD = (r"(?:\p{Lu}(?:\.[ \u00A0-]?|[ \u00A0])){0,9}+(?:(?:van|von|vom|zu|zur|zum|der|den|dem|ter|ten|de|del|della|di|da|do|dos|das|du"
+               r"|des|la|las|le|les|los|y|e|und|al|el|bin|ibn)[ \u00A0]|[dDlL]['’](?=\p{Lu})){0,4}+")
 #: Patterns of entities, in order of preference.
 KINDS = {
     "email": r"(?<![^\s@<>()\[\]\",;:=|])[^\s@<>()\[\]\",;:=|]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
@@ -29,7 +39,7 @@ KINDS = {
     "secret": r"(?<![0-9A-Za-z])(?=[0-9A-Fa-f]{0,31}\d)[0-9A-Fa-f]{32,}(?![0-9A-Za-z])",
     "phone": r"(?=[\d+(])(?<![\d+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)",
     "number": r"(?=\d)(?<![\d.,])(?:\d{3}-\d{2}-\d{4}|\d{4}(?:[ -]\d{4}){3}|\d{9,19})(?!\d)",
-    "name": r"\b(?:" + "|".join(t for own in TITLES.values() for t in own) + r")\b\.? \p{Lu}[\p{L}'-]+",
+    "name": f"{TITLE}{BEFORE_WORD}{NAME_WORD}(?:[ \\u00A0]{BEFORE_WORD}{NAME_WORD}){{0,7}}+",
 }
 ENTITY = "|".join(KINDS.values())
 #: One of these is in every text with an entity; looking for them is much faster than a pattern.
@@ -41,6 +51,9 @@ SYLLABLES = {
 }
 #: Last letters of made-up names, by script and gender.
 ENDINGS = {("latin", "male"): "n", ("latin", "female"): "na", ("cyrillic", "male"): "н", ("cyrillic", "female"): "на"}
+#: Capital letters that replace each other as initials: plain Latin, other Latin, Greek, Cyrillic.
+INITIALS = ["".join(c for c in map(chr, range(*own)) if c.isupper())
+            for own in ((0x41, 0x5B), (0xC0, 0x250), (0x370, 0x400), (0x400, 0x530))]
 MOST_ATTEMPTS = 50
 
 
@@ -56,31 +69,34 @@ def _kind(value: Column) -> Column:
     return kind
 
 
+def _name_words(value: Column) -> Column:
+    return F.regexp_extract_all(F.regexp_replace(value, f"^{TITLE}", ""), F.lit(NAME_WORD), F.lit(0))
+
+
 def _same(kind: Column, value: Column) -> Column:
-    """What all ways to write an entity have in common."""
+    """What all ways to write an entity have in common: one text, or one for each word of a name."""
     digits = F.regexp_replace(value, r"\D", "")
-    return (F.when(kind == "phone", F.right(digits, F.lit(10))).when(kind == "number", digits)
-            .when(kind == "address", value)
-            .when(kind == "name", F.lower(F.regexp_extract(value, r"(\S+)$", 1))).otherwise(F.lower(value)))
+    one = (F.when(kind == "phone", F.right(digits, F.lit(10))).when(kind == "number", digits)
+           .when(kind == "address", value).otherwise(F.lower(value)))
+    return F.when(kind == "name", F.array_distinct(F.transform(_name_words(value), F.lower))).otherwise(F.array(one))
 
 
 def _is_female(value: Column) -> Column:
     return value.rlike("^(?:" + "|".join(TITLES["female"]) + r")\b")
 
 
-def _drawn(kind: Column, same: Column, female: Column, key: str, attempt: Column) -> Column:
-    """The replacement of an entity, in its common form."""
-    seed = F.sha2(F.concat_ws("|", F.lit(key), kind, same, attempt.cast("string")), 256)
+def _drawn(kind: Column, same: Column, key: str, attempt: int) -> Column:
+    """The replacement of an entity, in its common form; that of a name's word has no ending yet."""
+    seed = F.sha2(F.concat_ws("|", F.lit(key), kind, same, F.lit(str(attempt))), 256)
     more = F.concat(seed, F.sha2(seed, 256))
     number = lambda i, size=4: F.conv(F.substring(more, i, size), 16, 10).cast("int")
     digits = F.array_join(F.transform(F.sequence(F.lit(1), F.greatest(F.length(same), F.lit(1))), lambda i: (
         F.conv(more.substr(i * 4 - 3, F.lit(4)), 16, 10).cast("int") % 10).cast("string")), "")
     cyrillic = same.rlike(r"\p{IsCyrillic}")
 
-    def name(script: str) -> Column:
+    def name(script: str) -> Column:  # later attempts are longer, so that any number of names fits
         own = F.array(*[F.lit(x) for x in SYLLABLES[script]])
-        ending = F.when(female, ENDINGS[script, "female"]).otherwise(ENDINGS[script, "male"])
-        return F.concat(*[F.get(own, number(i) % 16) for i in (1, 5, 9, 13)], ending)
+        return F.concat(*[F.get(own, number(4 * i + 1) % 16) for i in range(4 + attempt // 3)])
 
     return (F.when(kind == "email", F.concat(F.lit("u"), F.substring(seed, 1, 14), F.lit("@mail.example")))
             .when(kind == "address", F.concat_ws(".", *[(1 + number(i) % 254).cast("string") for i in (1, 5, 9, 13)]))
@@ -88,8 +104,34 @@ def _drawn(kind: Column, same: Column, female: Column, key: str, attempt: Column
             .when(kind == "name", F.when(cyrillic, name("cyrillic")).otherwise(name("latin"))).otherwise(digits))
 
 
-def _written(kind: Column, value: Column, drawn: Column) -> Column:
-    """A replacement written as the entity was."""
+def _written_name(value: Column, drawn: Column, key: str) -> Column:
+    """A name with its words replaced by `drawn`, a map, and its initials by other letters.
+
+    The letters follow from the last word, so J. and K. of one surname stay apart.
+    """
+    title, words = F.regexp_extract(value, f"^{TITLE}", 0), _name_words(value)
+    shift = F.conv(F.substring(F.sha2(F.concat_ws("|", F.lit(key), F.lower(F.element_at(words, -1))), 256), 1, 7), 16, 10).cast("int")
+
+    def initial(c: Column) -> Column:
+        new = c
+        for own in INITIALS:
+            at = F.position(c, F.lit(own)) + shift % (len(own) - 1)
+            new = F.when(F.lit(own).contains(c) & (c != ""), F.lit(own).substr(at % len(own) + 1, F.lit(1))).otherwise(new)
+        return new
+
+    def word(old: Column) -> Column:
+        script = lambda gender: F.when(old.rlike(r"\p{IsCyrillic}"), ENDINGS["cyrillic", gender]).otherwise(ENDINGS["latin", gender])
+        new = F.concat(F.initcap(drawn[F.lower(old)]), F.when(_is_female(value), script("female")).otherwise(script("male")))
+        return F.when(old == F.upper(old), F.upper(new)).otherwise(new)
+
+    between = F.split(F.regexp_replace(value, f"^{TITLE}", ""), NAME_WORD, -1)
+    return F.concat(title, F.array_join(F.flatten(F.zip_with(between, words, lambda gap, old: F.array(
+        F.array_join(F.transform(F.split(gap, ""), initial), ""), F.coalesce(word(old), F.lit(""))))), ""))
+
+
+def _written(kind: Column, value: Column, new: Column, key: str) -> Column:
+    """An entity's replacement, written as the entity was; `new` maps common forms to replacements."""
+    drawn = F.get(F.map_values(new), F.lit(0))
     n = F.length(F.regexp_replace(value, r"\D", ""))
     start = F.struct(F.lit("").alias("text"), (F.length(drawn) - n).alias("at"))
     filled = F.aggregate(F.split(value, ""), start, lambda done, c: F.when(c.rlike("^[0-9]$"), F.struct(
@@ -97,7 +139,7 @@ def _written(kind: Column, value: Column, drawn: Column) -> Column:
         (done["at"] + 1).alias("at"))).otherwise(F.struct(F.concat(done["text"], c).alias("text"), done["at"].alias("at"))))
     upper = (value == F.upper(value)) & kind.isin("email", "secret")
     return (F.when(kind.isin("phone", "number"), filled["text"])
-            .when(kind == "name", F.concat(F.regexp_extract(value, r"^(.* )\S+$", 1), F.initcap(drawn)))
+            .when(kind == "name", _written_name(value, new, key))
             .when(upper, F.upper(drawn)).otherwise(drawn))
 
 
@@ -109,13 +151,15 @@ def _dictionary(found: DataFrame, key: str) -> DataFrame:
     """
     spark = found.sparkSession
     open_path = scratch_path(spark, "entities")
-    found.groupBy("kind", "same").agg(F.max("female").alias("female")).write.parquet(open_path)
+    found.select("kind", "same").distinct().write.parquet(open_path)
     real = spark.read.parquet(open_path)
+    taken = real.select("kind", F.when(F.col("kind") == "name", F.regexp_replace("same", "(?:na?|на?)$", ""))
+                        .otherwise(F.col("same")).alias("drawn"))
     waiting, settled = real, None
     for attempt in range(MOST_ATTEMPTS):
-        drawn = waiting.withColumn("drawn", _drawn(F.col("kind"), F.col("same"), F.col("female"), key, F.lit(attempt)))
+        drawn = waiting.withColumn("drawn", _drawn(F.col("kind"), F.col("same"), key, attempt))
         free = (drawn.groupBy("kind", "drawn").agg(F.min("same").alias("same"))
-                .join(real.select("kind", F.col("same").alias("drawn")), ["kind", "drawn"], "left_anti"))
+                .join(taken, ["kind", "drawn"], "left_anti"))
         if settled is not None:
             free = free.join(settled, ["kind", "drawn"], "left_anti")
         path = scratch_path(spark, f"replacements-{attempt}")
@@ -142,11 +186,11 @@ def replace_private_data(docs: DataFrame, key: str, into: str | None = None) ->
     value = F.col("value")
     path = scratch_path(spark, "entity-places")
     (docs.where(_has_entity(text)).select(F.xxhash64(text).alias("hash"), F.explode(F.array_distinct(places)).alias("value"))
-     .distinct().withColumn("kind", _kind(value)).withColumn("same", _same(F.col("kind"), value))
-     .withColumn("female", _is_female(value)).write.parquet(path))
+     .distinct().withColumn("kind", _kind(value)).withColumn("same", F.explode(_same(F.col("kind"), value))).write.parquet(path))
     found = spark.read.parquet(path)
-    pairs = found.join(_dictionary(found, key), ["kind", "same"]).select(
-        "hash", F.struct("value", _written(F.col("kind"), value, F.col("drawn")).alias("new")).alias("pair"))
+    drawn = found.join(_dictionary(found, key), ["kind", "same"]).groupBy("hash", "value", "kind").agg(
+        F.map_from_entries(F.collect_list(F.struct("same", "drawn"))).alias("drawn"))
+    pairs = drawn.select("hash", F.struct("value", _written(F.col("kind"), value, F.col("drawn"), key).alias("new")).alias("pair"))
     new_of = pairs.groupBy("hash").agg(F.map_from_entries(F.collect_list("pair")).alias("new of the text"))
     new = F.col("new of the text")
     changed = F.array_join(F.flatten(F.zip_with(F.split(text, ENTITY, -1), places, lambda gap, old: F.array(

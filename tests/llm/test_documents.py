@@ -185,6 +185,23 @@ def test_private_data(spark):
     assert new[4:7] == old[4:7] and found[4]["size"] == 0
 
 
+def test_full_names(spark):
+    # People made up for this test.
+    old = ["Mr John Smith came. Then Mr. J. Smith and Mr. K. Smith left, and Mr Smith's dog.", "Mr John Brown", "Mrs Smith",
+           "Herr Prof. Dr. Karl-Heinz von der Aue ging", "When Mr Smith I know met Mr Smith Mrs O'Hara", "Monsieur Jean DUPONT Jr."]
+    new = {r.doc_id: r.text for r in private_data.replace_private_data(table(spark, old), "k").collect()}
+    w = "([A-Z][a-z]+)"
+    john, smith, j, smith_2, k, smith_3, smith_4 = re.fullmatch(
+        rf"Mr {w} {w} came\. Then Mr\. ([A-Z])\. {w} and Mr\. ([A-Z])\. {w} left, and Mr {w}'s dog\.", new[0]).groups()
+    assert smith == smith_2 == smith_3 == smith_4 and len({"J", "K", j, k}) >= 3 and j != k and j != "J"
+    other, brown = re.fullmatch(rf"Mr {w} {w}", new[1]).groups()
+    assert brown != smith and other == john and new[2] == f"Mrs {smith}a"
+    assert re.fullmatch(rf"Herr Prof\. Dr\. {w} von der {w} ging", new[3])
+    assert re.fullmatch(rf"When Mr {smith} I know met Mr {smith} Mrs {w}na", new[4])
+    assert re.fullmatch(rf"Monsieur {w} [A-Z]+ Jr\.", new[5])
+    assert not re.search("John|Smith|Brown|Karl|Heinz|Aue|Hara|Jean|DUPONT", " ".join(new.values()))
+
+
 def test_token_totals(spark):
     path = scratch_path(spark, "totals")
     rows = [("a", "en", "v1", "insert", 10, None), ("a", "en", "v1", "insert", 5, None), (None, "en", "v1", "insert", None, None)]
