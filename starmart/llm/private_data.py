@@ -32,13 +32,29 @@ NAME_WORD = (rf"(?!(?:{_ANY_TITLE}|Dr|Prof|Jr|Sr|Junior|Senior|I{{2,3}}|IV)(?!\p
 #: What can stand before such a word: initials, and particles of surnames.
 BEFORE_WORD = (r"(?:\p{Lu}(?:\.[ \u00A0-]?|[ \u00A0])){0,9}+(?:(?:van|von|vom|zu|zur|zum|der|den|dem|ter|ten|de|del|della|di|da|do|dos|das|du"
                r"|des|la|las|le|les|los|y|e|und|al|el|bin|ibn)[ \u00A0]|[dDlL]['’](?=\p{Lu})){0,4}+")
+#: Countries by the length of their bank account numbers (IBAN).
+IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HU LB NI PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU",
+}
+#: What can stand between two digits of an international phone number.
+_GAP = r"[ \u00A0\u202F()./-]{0,3}"
+#: Country codes of phone numbers.
+COUNTRY_CODE = r"(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+#: Phone numbers with a country code; where all have one length, a number after them isn't taken.
+INTERNATIONAL = (rf"(?=\+)(?<![\d+])\+(?:1(?:{_GAP}\d){{10}}|3[34](?:{_GAP}\(0\))?(?:{_GAP}\d){{9}}|44(?:{_GAP}\(0\))?(?:{_GAP}\d){{10}}"
+                 rf"|\d(?:{_GAP}(?!(?:\d{{1,3}}\.){{3}}\d)\d){{7,14}})(?!\d)")
 #: Patterns of entities, in order of preference.
 KINDS = {
     "email": r"(?<![^\s@<>()\[\]\",;:=|])[^\s@<>()\[\]\",;:=|]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
     "address": r"(?=\d)(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d.]*\d)",
-    "secret": r"(?<![0-9A-Za-z])(?=[0-9A-Fa-f]{0,31}\d)[0-9A-Fa-f]{32,}(?![0-9A-Za-z])",
-    "phone": r"(?=[\d+(])(?<![\d+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)",
-    "number": r"(?=\d)(?<![\d.,])(?:\d{3}-\d{2}-\d{4}|\d{4}(?:[ -]\d{4}){3}|\d{9,19})(?!\d)",
+    "secret": r"(?<![0-9A-Za-z])(?=[0-9A-Fa-f]{0,31}\d)(?!\d++(?![0-9A-Za-z]))[0-9A-Fa-f]{32,}(?![0-9A-Za-z])",
+    "iban": r"(?=[A-Z]{2}\d)(?<![0-9A-Za-z])(?:" + "|".join(
+        rf"(?:{own.replace(' ', '|')})\d\d(?:[ \u00A0-]?[0-9A-Z]){{{n - 4}}}" for n, own in IBAN_COUNTRIES.items()) + ")(?![0-9A-Za-z])",
+    "phone": r"(?:(?=[\d+(])(?<![\d+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)|" + INTERNATIONAL + ")",
+    "number": r"(?=\d)(?<![\d.])(?:\d{3}-\d{2}-\d{4}|\d{4}(?:[ -]\d{4}){3}|\d{9,}+)(?!\d)",
     "name": f"{TITLE}{BEFORE_WORD}{NAME_WORD}(?:[ \\u00A0]{BEFORE_WORD}{NAME_WORD}){{0,7}}+",
 }
 ENTITY = "|".join(KINDS.values())
@@ -76,7 +92,10 @@ def _name_words(value: Column) -> Column:
 def _same(kind: Column, value: Column) -> Column:
     """What all ways to write an entity have in common: one text, or one for each word of a name."""
     digits = F.regexp_replace(value, r"\D", "")
-    one = (F.when(kind == "phone", F.right(digits, F.lit(10))).when(kind == "number", digits)
+    abroad = value.startswith("+") & ~digits.rlike(r"^1\d{10}$")
+    phone = F.when(abroad, F.concat(F.lit("+"), F.regexp_replace(F.replace(value, F.lit("(0)")), r"\D", ""))).otherwise(F.right(digits, F.lit(10)))
+    one = (F.when(kind == "phone", phone).when(kind == "number", digits)
+           .when(kind == "iban", F.regexp_replace(value, "[^0-9A-Z]", ""))
            .when(kind == "address", value).otherwise(F.lower(value)))
     return F.when(kind == "name", F.array_distinct(F.transform(_name_words(value), F.lower))).otherwise(F.array(one))
 
@@ -90,8 +109,13 @@ def _drawn(kind: Column, same: Column, key: str, attempt: int) -> Column:
     seed = F.sha2(F.concat_ws("|", F.lit(key), kind, same, F.lit(str(attempt))), 256)
     more = F.concat(seed, F.sha2(seed, 256))
     number = lambda i, size=4: F.conv(F.substring(more, i, size), 16, 10).cast("int")
-    digits = F.array_join(F.transform(F.sequence(F.lit(1), F.greatest(F.length(same), F.lit(1))), lambda i: (
-        F.conv(more.substr(i * 4 - 3, F.lit(4)), 16, 10).cast("int") % 10).cast("string")), "")
+    # What stays of an entity: the country of a phone number or bank account.
+    country = F.when(kind == "phone", F.regexp_extract(same, rf"^\+{COUNTRY_CODE}", 0)).when(
+        kind == "iban", F.left(same, F.lit(2))).otherwise(F.lit(""))
+    at = lambda i: F.conv(more.substr((i - 1) % 32 * 4 + 1, F.lit(4)), 16, 10).cast("int")
+    digits = F.concat(country, F.array_join(F.transform(
+        F.sequence(F.lit(1), F.greatest(F.length(same) - F.length(country), F.lit(1))), lambda i: F.when(
+            (kind == "iban") & same.substr(i + 2, F.lit(1)).rlike("[A-Z]"), F.char(65 + at(i) % 26)).otherwise((at(i) % 10).cast("string"))), ""))
     cyrillic = same.rlike(r"\p{IsCyrillic}")
 
     def name(script: str) -> Column:  # later attempts are longer, so that any number of names fits
@@ -132,13 +156,16 @@ def _written_name(value: Column, drawn: Column, key: str) -> Column:
 def _written(kind: Column, value: Column, new: Column, key: str) -> Column:
     """An entity's replacement, written as the entity was; `new` maps common forms to replacements."""
     drawn = F.get(F.map_values(new), F.lit(0))
-    n = F.length(F.regexp_replace(value, r"\D", ""))
-    start = F.struct(F.lit("").alias("text"), (F.length(drawn) - n).alias("at"))
-    filled = F.aggregate(F.split(value, ""), start, lambda done, c: F.when(c.rlike("^[0-9]$"), F.struct(
-        F.concat(done["text"], F.when(done["at"] < 0, c).otherwise(drawn.substr(done["at"] + 1, F.lit(1)))).alias("text"),
+    # A trunk zero, as in +44 (0)20, is no part of the number and stays.
+    shape, signs = F.replace(value, F.lit("(0)"), F.lit("(o)")), F.ltrim(drawn, F.lit("+"))
+    n = F.length(F.regexp_replace(shape, "[^0-9A-Z]", ""))
+    start = F.struct(F.lit("").alias("text"), (F.length(signs) - n).alias("at"))
+    filled = F.aggregate(F.split(shape, ""), start, lambda done, c: F.when(c.rlike("^[0-9A-Z]$"), F.struct(
+        F.concat(done["text"], F.when(done["at"] < 0, c).otherwise(signs.substr(done["at"] + 1, F.lit(1)))).alias("text"),
         (done["at"] + 1).alias("at"))).otherwise(F.struct(F.concat(done["text"], c).alias("text"), done["at"].alias("at"))))
     upper = (value == F.upper(value)) & kind.isin("email", "secret")
-    return (F.when(kind.isin("phone", "number"), filled["text"])
+    return (F.when(value.rlike("^[0-9]+$") & (kind == "number"), drawn)
+            .when(kind.isin("phone", "number", "iban"), F.replace(filled["text"], F.lit("(o)"), F.lit("(0)")))
             .when(kind == "name", _written_name(value, new, key))
             .when(upper, F.upper(drawn)).otherwise(drawn))
 

@@ -202,6 +202,27 @@ def test_full_names(spark):
     assert not re.search("John|Smith|Brown|Karl|Heinz|Aue|Hara|Jean|DUPONT", " ".join(new.values()))
 
 
+def test_phones_accounts_and_numbers_of_other_layouts(spark):
+    # Numbers made up for this test.
+    old = ["+44 20 7946 0958, +44 (0)20 7946 0958 and +43 20 7946 0958", "+33 1 23 45 67 89 12 times", "+49 30 1234567 10.20.30.40",
+           "DE89370400440532013000 is DE89 3704 0044 0532 0130 00 AND", "GB29 NWBK 6016 1331 9268 19", "a,1234567890123456,123-45-6789,b",
+           "9" * 25, "7" * 40 + "x", "1.4142135623731"]
+    new = {r.doc_id: r.text for r in private_data.replace_private_data(table(spark, old), "k").collect()}
+    shape = lambda text: re.sub("[0-9]", "0", text)
+    assert all(shape(new[i]) == shape(old[i]) for i in (0, 1, 3, 5, 6, 7))
+    digits = lambda text: re.sub(r"\D", "", text)
+    first, again, other = re.split(", | and ", new[0])
+    assert first.startswith("+44 ") and again.startswith("+44 (0)") and other.startswith("+43 ")
+    assert digits(again.replace("(0)", "")) == digits(first) != "442079460958" and digits(other)[2:] != digits(first)[2:]
+    assert new[1].startswith("+33 ") and new[1].endswith(" 12 times") and "23 45 67" not in new[1]
+    assert re.fullmatch(r"\+49 \d\d \d{7} (\d{1,3}\.){3}\d{1,3}", new[2]) and "1234567" not in new[2] and "10.20.30.40" not in new[2]
+    joined, spaced = new[3].removesuffix(" AND").split(" is ")
+    assert joined == spaced.replace(" ", "") != "DE89370400440532013000" and joined.startswith("DE")
+    assert re.fullmatch(r"GB\d\d [A-Z]{4} \d{4} \d{4} \d{4} \d\d", new[4]) and new[4] != old[4]
+    assert "1234567890123456" not in new[5] and "123-45-6789" not in new[5]
+    assert new[6] != old[6] and new[7][:20] != "7" * 20 and new[8] == old[8]
+
+
 def test_token_totals(spark):
     path = scratch_path(spark, "totals")
     rows = [("a", "en", "v1", "insert", 10, None), ("a", "en", "v1", "insert", 5, None), (None, "en", "v1", "insert", None, None)]
