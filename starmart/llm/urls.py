@@ -1,15 +1,16 @@
 """Allows or blocks web addresses by fixed rules, and by learned path templates where no rule speaks.
 
 Each path becomes a template: numbers, long codes and rare names turn into wildcards, folder by
-folder.  The addresses that the rules decide are labels.  A template's share of blocked addresses,
-smoothed by that of the templates above it, then decides the other addresses.  Only DataFrame
-functions are used.
+folder at every depth.  The addresses that the rules decide are labels.  A template's share of blocked
+addresses, smoothed by that of the same template on all hosts and then by those of shorter paths,
+decides the other addresses.  Only DataFrame functions are used.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from starmart.session import scratch_path
 from starmart.sources.tables import read_table
 
 #: Host and start of the path, and what is done with such addresses; the longest rule wins.
@@ -20,6 +21,8 @@ RULES = {
     "net/es/": "block",
     "net/fr/": "block",
 }
+#: Levels of a template; what lies deeper counts as one name on the last level.
+MOST_LEVELS = 16
 #: A folder name stays in a template if at least this share of its siblings' addresses have it.
 COMMON_SHARE = 0.05
 #: Sibling templates whose blocked shares differ by less than this many standard errors are merged.
@@ -56,8 +59,60 @@ def _shape(folder: Column) -> Column:
     return F.when(folder.rlike(r"^[0-9A-Za-z_-]{16,}$"), F.lit("*")).otherwise(F.regexp_replace(folder, r"\d+", "*"))
 
 
-def _smoothed(blocked: Column, labelled: Column, above: Column) -> Column:
-    return (blocked + PRIOR_LABELS * above) / (labelled + PRIOR_LABELS)
+def _templates(leaves: DataFrame) -> DataFrame:
+    """Adds `template` to rows of host, names and n: the names, level by level, with * for rare ones.
+
+    A name is rare if few addresses under the same template have it, so names below a wildcard are
+    counted together.  Each level is stored, which keeps the work in proportion to the levels.
+    """
+    spark, n_levels = leaves.sparkSession, leaves.agg(F.max(F.size("names"))).first()[0] or 0
+    tree = leaves.withColumn("template", F.array().cast("array<string>"))
+    for level in range(n_levels):
+        named = tree.withColumn("name", F.get("names", F.lit(level)))
+        names = named.where("name is not null").groupBy("host", "template", "name").agg(F.sum("n").alias("of_name"))
+        every = names.groupBy("host", "template").agg(F.sum("of_name").alias("of_all"))
+        kept = names.join(every, ["host", "template"]).select("host", "template", "name", F.when(
+            F.col("of_name") >= COMMON_SHARE * F.col("of_all"), F.col("name")).otherwise(F.lit("*")).alias("folder"))
+        path = scratch_path(spark, f"url-templates-{level}")
+        named.join(kept, ["host", "template", "name"], "left").withColumn("template", F.when(
+            F.col("folder").isNull(), F.col("template")).otherwise(F.concat("template", F.array("folder")))).drop(
+            "name", "folder").write.parquet(path)
+        tree = spark.read.parquet(path)
+    return tree
+
+
+def _judged(tree: DataFrame) -> DataFrame:
+    """(host, template, merged, impurity): the smoothed share of blocked addresses of each template."""
+    sums = [F.sum(c).alias(c) for c in ("labelled", "blocked")]
+    share = lambda a, b: F.try_divide(F.col(a), F.col(b))
+    leaves = tree.groupBy("host", "template").agg(*sums)
+    starts = F.explode(F.transform(F.sequence(F.lit(1), F.size("template")), lambda i: F.slice("template", 1, i))).alias("node")
+    nodes = leaves.select("host", "labelled", "blocked", starts).groupBy("host", "node").agg(*sums)
+    everywhere = nodes.groupBy("node").agg(F.sum("labelled").alias("e_labelled"), F.sum("blocked").alias("e_blocked"))
+    overall = leaves.agg(F.coalesce(F.try_divide(F.sum("blocked"), F.sum("labelled")), F.lit(0.0))).first()[0]
+
+    # Labelled siblings merge, and share their labels, where their blocked shares are about the same.
+    nodes = nodes.withColumn("above", F.slice("node", F.lit(1), F.size("node") - 1))
+    branch = nodes.groupBy("host", "above").agg(F.sum("labelled").alias("all_labelled"), F.sum("blocked").alias("all_blocked"))
+    mean = share("all_blocked", "all_labelled")
+    error = F.sqrt((mean * (1 - mean) + 0.01) / F.greatest(F.col("labelled"), F.lit(1)))
+    alike = F.coalesce(F.abs(share("blocked", "labelled") - mean) <= ALIKE_ERRORS * error, F.lit(False))
+    nodes = nodes.join(branch, ["host", "above"]).select("host", "above", "node", "labelled", "blocked", alike.alias("alike"))
+    pooled = nodes.where("alike").groupBy("host", "above").agg(
+        F.sum("labelled").alias("p_labelled"), F.sum("blocked").alias("p_blocked"), F.count("*").alias("n_alike"))
+    own = lambda c: F.when(F.col("alike"), F.col(f"p_{c}")).otherwise(F.col(c)).alias(c)
+    nodes = nodes.join(pooled, ["host", "above"], "left").join(everywhere, "node").select(
+        "host", "node", F.struct(F.size("node").alias("level"), "e_labelled", "e_blocked", own("labelled"), own("blocked"),
+                                 (F.col("alike") & (F.col("n_alike") > 1)).alias("merged")).alias("counts"))
+
+    # From the whole table down: each level on all hosts, then on this host.
+    smoothed = lambda blocked, labelled, above: (blocked + PRIOR_LABELS * above) / (labelled + PRIOR_LABELS)
+    levels = F.col("levels")
+    return (leaves.select("host", "template", starts).join(nodes, ["host", "node"]).groupBy("host", "template")
+            .agg(F.array_sort(F.collect_list("counts")).alias("levels"))
+            .select("host", "template", F.element_at(levels, -1)["merged"].alias("merged"), F.aggregate(
+                levels, F.lit(float(overall)), lambda above, x: smoothed(
+                    x["blocked"], x["labelled"], smoothed(x["e_blocked"], x["e_labelled"], above))).alias("impurity")))
 
 
 def judge_urls(pages: DataFrame, rules: dict[str, str] | None = None) -> DataFrame:
@@ -66,7 +121,8 @@ def judge_urls(pages: DataFrame, rules: dict[str, str] | None = None) -> DataFra
     pages: `page_id` and `url`; other columns are ignored.  A null url and one without :// have an
     empty host and path.  `rule` is null where none fits; then the template decides, by the share of
     blocked addresses among the labelled ones of its host and template, of the same template on all
-    hosts, and of the whole table, each smoothed by the next.  Without any label it allows.
+    hosts, of the next shorter path in both ways, and so on up to the whole table, each smoothed by
+    the next.  Without any label it allows.  `template` ends in ** where sibling templates merged.
 
     Everything is counted by host and template before rows meet, so one very common host is no
     burden, and the counts are joined back to the rows.
@@ -77,41 +133,19 @@ def judge_urls(pages: DataFrame, rules: dict[str, str] | None = None) -> DataFra
     verdict = F.create_map(*[F.lit(x) for pair in rules.items() for x in pair]) if rules else F.lit(None)
     rows = (pages.select("page_id", "url", host_of(url).alias("host"), path_of(url).alias("path"))
             .withColumn("rule", rule_of(host, path, rules))
-            .withColumn("first", _shape(F.coalesce(F.get(names, F.lit(0)), F.lit(""))))
-            .withColumn("rest", F.concat_ws("/", F.transform(F.slice(names, 2, 1 << 20), _shape))))
+            .withColumn("names", F.transform(F.when(F.size(names) == 0, F.array(F.lit(""))).when(
+                F.size(names) <= MOST_LEVELS, names).otherwise(F.concat(F.slice(names, 1, MOST_LEVELS - 1), F.array(
+                    F.array_join(F.slice(names, MOST_LEVELS, 1 << 20), "/")))), _shape)))
     blocked = F.when(F.col("rule").isNotNull(), (verdict[F.col("rule")] == "block").cast("int")) if rules else F.lit(None).cast("int")
-    counts = rows.groupBy("host", "first", "rest").agg(
-        F.count("*").alias("n"), F.count(blocked).alias("labelled"), F.coalesce(F.sum(blocked), F.lit(0)).alias("blocked"))
-    sums = [F.sum(c).alias(c) for c in ("n", "labelled", "blocked")]
-
-    # Rare first folders of a host become wildcards.
-    hosts = counts.groupBy("host").agg(F.sum("n").alias("of_host"))
-    folders = counts.groupBy("host", "first").agg(F.sum("n").alias("of_folder"))
-    kept = folders.join(hosts, "host").select("host", "first", F.when(
-        F.col("of_folder") >= COMMON_SHARE * F.col("of_host"), F.col("first")).otherwise(F.lit("*")).alias("folder"))
-
-    # Sibling branches of a folder merge where their blocked shares are about the same.
-    share = lambda a, b: F.try_divide(F.col(a), F.col(b))
-    leaves = counts.join(kept, ["host", "first"]).groupBy("host", "folder", "rest").agg(*sums)
-    branch = leaves.groupBy("host", "folder").agg(F.sum("labelled").alias("all_labelled"), F.sum("blocked").alias("all_blocked"))
-    mean = share("all_blocked", "all_labelled")
-    error = F.sqrt((mean * (1 - mean) + 0.01) / F.greatest(F.col("labelled"), F.lit(1)))
-    differs = F.abs(share("blocked", "labelled") - mean) > ALIKE_ERRORS * error
-    merged = leaves.join(branch, ["host", "folder"]).withColumn(
-        "tail", F.when(F.coalesce(differs, F.lit(False)), F.col("rest")).otherwise(F.lit("**")))
-
-    # Smoothed shares: whole table, template on all hosts, template on its host.
-    template = merged.groupBy("host", "folder", "tail").agg(*sums)
-    everywhere = template.groupBy("folder").agg(F.sum("labelled").alias("f_labelled"), F.sum("blocked").alias("f_blocked"))
-    overall = template.agg(F.coalesce(F.try_divide(F.sum("blocked"), F.sum("labelled")), F.lit(0.0)).alias("overall")).first()[0]
-    judged = (template.join(everywhere, "folder").withColumn("impurity", _smoothed(
-        F.col("blocked"), F.col("labelled"), _smoothed(F.col("f_blocked"), F.col("f_labelled"), F.lit(float(overall)))))
-        .select("host", "folder", "tail", "impurity"))
-    leaf = (merged.select("host", "folder", "rest", "tail").join(judged, ["host", "folder", "tail"])
-            .join(kept, ["host", "folder"]).select("host", "first", "rest", "folder", "tail", "impurity"))
-    return rows.join(leaf, ["host", "first", "rest"], "left").select(
-        "page_id", "url", "host", "path", "rule",
-        F.concat(F.col("host"), F.lit("/"), F.col("folder"), F.lit("/"), F.col("tail")).alias("template"),
+    path_of_leaves = scratch_path(pages.sparkSession, "url-leaves")
+    rows.groupBy("host", "names").agg(
+        F.count("*").alias("n"), F.count(blocked).alias("labelled"),
+        F.coalesce(F.sum(blocked), F.lit(0)).alias("blocked")).write.parquet(path_of_leaves)
+    tree = _templates(pages.sparkSession.read.parquet(path_of_leaves))
+    leaf = tree.select("host", "names", "template").join(_judged(tree), ["host", "template"])
+    shown = F.when(F.col("merged"), F.concat(F.slice("template", F.lit(1), F.size("template") - 1), F.array(F.lit("**")))).otherwise(F.col("template"))
+    return rows.join(leaf, ["host", "names"], "left").select(
+        "page_id", "url", "host", "path", "rule", F.concat(F.col("host"), F.lit("/"), F.array_join(shown, "/")).alias("template"),
         F.coalesce(verdict[F.col("rule")] if rules else F.lit(None).cast("string"), F.when(
             F.col("impurity") >= REJECT_FROM, F.lit("block")).otherwise(F.lit("allow"))).alias("verdict"))
 

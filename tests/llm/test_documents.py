@@ -169,6 +169,15 @@ def test_urls(spark):
     assert {r.verdict for r in urls.judge_urls(pages, {}).collect()} == {"allow"}
 
 
+def test_url_templates_tell_deeper_folders_apart(spark):
+    rules = {"a.test/en/casino/": "block", "a.test/en/docs/": "allow"}
+    paths = [f"en/{kind}/{user}/{i}" for kind in ("casino", "docs") for i, user in enumerate("abcdefghijklmnopqrstuvwxyz")]
+    pages = spark.createDataFrame([(i, f"http://{host}/{p}") for host in ("a.test", "b.test") for i, p in enumerate(paths)],
+                                  "page_id bigint, url string")
+    found = urls.judge_urls(pages, rules).where("host = 'b.test'").collect()
+    assert {(r.template, r.verdict) for r in found} == {("b.test/en/casino/*/*", "block"), ("b.test/en/docs/*/*", "allow")}
+
+
 def test_private_data(spark):
     # Entities made up for this test.
     old = ["Ask Jo.Doe@mail.test or JO.DOE@MAIL.TEST.", "Call +1 (407) 555-7710 or 407-555-7710, not 407-555-7711.",
