@@ -34,7 +34,30 @@ NOTICES = {
     "licensed under cc by sa 4 0": "cc-by-sa",
     "licensed under cc by nc 4 0": "cc-by-nc",
     "this work is dedicated to the public domain": "public-domain",
+    "under the terms of the gnu lesser general public license": "lgpl",
+    "under the terms of the gnu library general public license": "lgpl",
+    "under the terms of the gnu affero general public license": "agpl",
+    "permission to use copy modify and distribute this software for any purpose": "isc",
+    "this is free and unencumbered software released into the public domain": "public-domain",
+    "cc0 1 0 universal": "public-domain",
 }
+#: The Creative Commons licences, with the ways to write their conditions in words.
+CREATIVE_COMMONS = {
+    "by": ["attribution"],
+    "by sa": ["attribution sharealike", "attribution share alike"],
+    "by nc": ["attribution noncommercial", "attribution non commercial"],
+    "by nd": ["attribution noderivatives", "attribution noderivs", "attribution no derivatives"],
+    "by nc sa": ["attribution noncommercial sharealike", "attribution non commercial share alike"],
+    "by nc nd": ["attribution noncommercial noderivatives", "attribution noncommercial noderivs",
+                 "attribution non commercial no derivatives"],
+}
+# What follows the conditions is part of each notice, so that a licence isn't taken for one with fewer conditions.
+for _short, _long in CREATIVE_COMMONS.items():
+    for _version in ("4 0", "3 0", "2 5", "2 0", "1 0"):
+        NOTICES[f"licensed under cc {_short} {_version}"] = "cc-" + _short.replace(" ", "-")
+    for _words in _long:
+        for _end in ("4 0", "3 0", "2 5", "2 0", "1 0", "license"):
+            NOTICES[f"creative commons {_words} {_end}"] = "cc-" + _short.replace(" ", "-")
 #: Diagonals at most this far apart belong to one passage.
 NEAR = 2
 #: The share of a notice's word pairs that a passage must hold.

@@ -91,6 +91,19 @@ def test_licences(spark, texts):
     assert [r.label for r in licences.licence_passages(table(spark, [altered])).collect()] == ["mit"]
 
 
+def test_standard_licence_notices(spark):
+    cc = "This work is licensed under a Creative Commons {} International License."
+    notices = {
+        cc.format("Attribution 4.0"): {"cc-by"}, cc.format("Attribution-NonCommercial 4.0"): {"cc-by-nc"},
+        cc.format("Attribution-ShareAlike 4.0"): {"cc-by-sa"}, cc.format("Attribution-NonCommercial-ShareAlike 4.0"): {"cc-by-nc-sa"},
+        cc.format("Attribution-NonCommercial-NoDerivatives 4.0"): {"cc-by-nc-nd"}, "Licensed under CC BY-NC-SA 4.0": {"cc-by-nc-sa"},
+        "modify it under the terms of the GNU Lesser General Public License as published": {"gpl", "lgpl"},
+        "modify it under the terms of the GNU General Public License as published": {"gpl"},
+    }
+    found = licences.licence_passages(table(spark, list(notices))).collect()
+    assert [{r.label for r in found if r.doc_id == i} for i in range(len(notices))] == list(notices.values())
+
+
 def test_pieces_equal_the_library(spark, texts):
     model = pieces.read_model()
     odd = [*texts, "  two  spaces ", "▁▁x ▁", "漢字かな" * 30, "🙂👍🏽", "<s>x</s>", "a\x00b", "\t\n x "]
