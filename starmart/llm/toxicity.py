@@ -40,10 +40,9 @@ def word_slots(texts: pa.Array) -> Iterator[tuple[Words, np.ndarray]]:
         yield words, own.astype(np.int64) + np.array([[0], [1 << SLOT_BITS]])
 
 
-def word_scores(clean: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Lowered log-odds of each slot, from the clean and toxic documents that hold it."""
-    both = clean + toxic
-    prior = PRIOR_WORDS * (both + 0.01) / (both + 0.01).sum()
+def word_scores(clean: np.ndarray, toxic: np.ndarray, corpus: np.ndarray) -> np.ndarray:
+    """Lowered log-odds of each slot, from the clean, toxic and all documents that hold it."""
+    prior = PRIOR_WORDS * (corpus + 0.01) / (corpus + 0.01).sum()
     odds = lambda n: np.log((n + prior) / (n.sum() + PRIOR_WORDS - n - prior))
     doubt = np.sqrt(1 / (toxic + prior) + 1 / (clean + prior))
     return np.maximum(odds(toxic) - odds(clean) - DOUBT * doubt, LEAST).astype(np.float32)
@@ -125,9 +124,10 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     return float(weight[0]), float(weight[1])
 
 
-def fit_toxicity(rows: DataFrame) -> ToxicityModel:
+def fit_toxicity(rows: DataFrame, corpus: DataFrame | None = None) -> ToxicityModel:
     """A model from (text, label) rows, label 1 meaning toxic; equal rows count once.
 
+    The prior follows the word frequencies of `corpus`, any table with `text`, or else of the rows.
     Spark counts documents by word into a fixed number of slots.  Without rows of both labels
     nothing can be learned, and every text scores the share of toxic rows (0 if there are none).
     """
@@ -137,12 +137,18 @@ def fit_toxicity(rows: DataFrame) -> ToxicityModel:
                                  for w, own in word_slots(column)])
 
     rows = rows.dropDuplicates()
-    counted = (rows.select("label", F.explode(F.array_distinct(slots_of("text"))).alias("slot")).groupBy("slot")
+    slot = F.explode(F.array_distinct(slots_of(F.coalesce("text", F.lit(""))))).alias("slot")
+    counted = (rows.select("label", slot).groupBy("slot")
                .agg(F.count_if(F.col("label") == 0).alias("clean"), F.count_if(F.col("label") == 1).alias("toxic"))
                .toArrow())
-    counts = np.zeros((2, 2 << SLOT_BITS))
+    counts = np.zeros((3, 2 << SLOT_BITS))
     for i, name in enumerate(("clean", "toxic")):
         counts[i, counted["slot"].to_numpy()] = counted[name].to_numpy()
+    if corpus is None:
+        counts[2] = counts[0] + counts[1]
+    else:
+        every = corpus.select(slot).groupBy("slot").agg(F.count("*").alias("n")).toArrow()
+        counts[2, every["slot"].to_numpy()] = every["n"].to_numpy()
     return _calibrated(np.concatenate([word_scores(*half) for half in np.split(counts, 2, axis=1)]), rows)
 
 
@@ -193,7 +199,7 @@ def toxicity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The toxicity of every document, learned from two thirds of the labels and held out for the rest."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     held_out = fold(F.col("doc_id"), 3) == 1
-    model = fit_toxicity(training_rows(docs, read_table(spark, data_dir, "labels"), "toxic", ~held_out))
+    model = fit_toxicity(training_rows(docs, read_table(spark, data_dir, "labels"), "toxic", ~held_out), docs)
     return docs.select("doc_id", held_out.alias("held_out"), model.score(F.col("text")).alias("found")).select(
         "doc_id", "held_out", F.col("found.score").alias("score"),
         (F.col("found.score") >= 0.7).cast("int").alias("predicted"), F.size("found.passages").alias("n_passages"))

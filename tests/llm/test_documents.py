@@ -151,6 +151,12 @@ def test_classifiers_learn_and_hold_on_new_texts(spark):
         assert len(scored) == 43
 
 
+def test_toxic_words_are_weighed_by_the_whole_corpus(spark):
+    rows = spark.createDataFrame([(f"plain{i} " + "awfulness" * (i % 2), i % 2) for i in range(60)], "text string, label int")
+    score = lambda corpus: toxicity.fit_toxicity(rows, table(spark, corpus)).scores.max()
+    assert score(["awfulness", None]) > 0 > score(["other", None])
+
+
 def test_nearest(spark):
     rng = random.Random(2)
     rows = [(i, [rng.choice([-0.5, 0.0, 0.25, 1.0]) for _ in range(20)]) for i in range(80)]
