@@ -52,22 +52,24 @@ def passages(scores: np.ndarray) -> list[tuple[int, int, float]]:
     """(start, stop, total) of every maximal-scoring passage of one text, in order.
 
     Only words with a positive score can begin or end a passage; sums of the words between them
-    come from one running total, so the work besides that total follows the positive words.
+    come from one running total.  Each passage is linked to the nearest earlier one that begins at a
+    lower total, so no passage is passed over twice and the work is in proportion to the text.
     """
     total = np.concatenate([[0.0], np.cumsum(scores, dtype=np.float64)])
-    found: list[tuple[int, int, float, float]] = []  # start, stop, total before, total after
+    found: list[tuple[int, int, float, float, int]] = []  # start, stop, total before, total after, link
     for at in np.flatnonzero(scores > 0).tolist():
         start, low, high = at, total[at], total[at + 1]
-        while found:
-            k = len(found) - 1
+        k = len(found) - 1
+        while True:
             while k >= 0 and found[k][2] >= low:
-                k -= 1
+                k = found[k][4]
             if k < 0 or found[k][3] >= high:
                 break
-            start, low = found[k][0], found[k][2]
+            start, _, low, _, link = found[k]
             del found[k:]
-        found.append((start, at + 1, low, high))
-    return [(start, stop, high - low) for start, stop, low, high in found]
+            k = link
+        found.append((start, at + 1, low, high, k))
+    return [(start, stop, high - low) for start, stop, low, high, _ in found]
 
 
 @dataclass
