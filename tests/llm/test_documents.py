@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -130,6 +131,19 @@ def test_passages_are_the_best_segments():
         scores = [rng.choice([-3.0, -1.25, -0.5, 0.75, 2.0, 3.125]) for _ in range(rng.randrange(14))]
         found = toxicity.passages(np.array(scores))
         assert sum(x[2] for x in found) == pytest.approx(sum(x[2] for x in best(scores, 0)))
+        scores = [rng.uniform(-2, 1.5) for _ in range(rng.randrange(14))]  # no ties, so the passages are the same
+        found = toxicity.passages(np.array(scores))
+        assert found == [(a, b, pytest.approx(total)) for a, b, total in best(scores, 0)]
+
+
+def test_passages_of_a_very_long_text():
+    import numpy as np
+
+    scores = np.where(np.arange(1_000_000) % 2, -1.0, 0.9)
+    start = time.process_time()
+    assert len(toxicity.passages(scores)) == 500_000
+    assert len(toxicity.passages(-scores)) == 1
+    assert time.process_time() - start < 60
 
 
 def test_classifiers_learn_and_hold_on_new_texts(spark):
@@ -252,16 +266,38 @@ def test_phones_accounts_and_numbers_of_other_layouts(spark):
 
 
 def test_token_totals(spark):
+    rng = random.Random(8)
     path = scratch_path(spark, "totals")
-    rows = [("a", "en", "v1", "insert", 10, None), ("a", "en", "v1", "insert", 5, None), (None, "en", "v1", "insert", None, None)]
-    schema = "source string, lang string, tokenizer string, action string, n_tokens bigint, old_tokens bigint"
-    for _ in range(2):
-        token_totals.commit_changes(spark.createDataFrame(rows, schema), path, "one")
-    token_totals.commit_changes(spark.createDataFrame(
-        [("a", "en", "v1", "revise", 7, 10), (None, "en", "v1", "delete", None, None)], schema), path, "two")
-    assert [tuple(r) for r in token_totals.token_totals(spark, path).collect()] == [("a", "en", "v1", 2, 12)]
+    schema = "source string, lang string, tokenizer string, action string, n_tokens bigint, old_tokens bigint, documents string"
+    committed = {}
+    assert token_totals.token_totals(spark, path).count() == 0
+    for batch in ["one", "two", "one", "three", "two", "two"]:
+        rows = [(rng.choice("ab"), rng.choice(["en", None]), "v1", rng.choice(["insert", "delete", "revise"]),
+                 rng.choice([None, 3, 10]), rng.choice([None, 2]), "own") for _ in range(rng.choice([1, 20]))]
+        committed[batch] = rows if len(committed) < 3 else []  # an emptied batch takes its old sums away
+        token_totals.commit_changes(spark.createDataFrame(committed[batch], schema), path, batch)
+        expected = {}
+        for source, lang, version, action, n, old, _ in (r for own in committed.values() for r in own):
+            total = expected.setdefault((source, lang, version), [0, 0])
+            total[0] += {"insert": 1, "delete": -1, "revise": 0}[action]
+            total[1] += {"insert": n or 0, "delete": -(n or 0), "revise": (n or 0) - (old or 0)}[action]
+        found = {tuple(r)[:3]: [*r[3:]] for r in token_totals.token_totals(spark, path).collect()}
+        assert found == {k: v for k, v in expected.items() if any(v)}
     with pytest.raises(Exception, match="unknown action"):
-        token_totals.commit_changes(spark.createDataFrame([("a", "en", "v1", "drop", 1, 1)], schema), path, "three")
+        token_totals.commit_changes(spark.createDataFrame([("a", "en", "v1", "drop", 1, 1, "own")], schema), path, "four")
+    assert {tuple(r)[:3]: [*r[3:]] for r in token_totals.token_totals(spark, path).collect()} == found
+
+
+def test_tokens_of_long_texts(spark, monkeypatch):
+    count = lambda texts: [r.n for r in table(spark, texts).orderBy("doc_id").select(
+        token_totals.count_tokens(F.col("text")).alias("n")).collect()]
+    assert count([None, "", " " * 2_000_000]) == [0, 0, 2_000_000]
+    text = "It's 12 odd  words,\n\n isn't it?   Yes!! " * 40
+    whole = count([text])[0]
+    monkeypatch.setattr(token_totals, "PART", 30)
+    assert "".join(token_totals.text_parts(text)) == text and len([*token_totals.text_parts(text)]) > 20
+    encoded = token_totals.vocabulary()
+    assert sum(len(encoded.encode_ordinary(part)) for part in token_totals.text_parts(text)) == whole
 
 
 def test_empty_tables_give_empty_results(spark):
