@@ -1,4 +1,4 @@
-"""Dense ranks of the top values without a global sort.
+"""Ranks without a global sort: dense ranks of the top values, and numbers for all rows.
 
 A dense rank by a count only depends on the distinct count values, which are few compared
 with the rows (at most about the square root of twice the total).  The top ``k`` distinct
@@ -29,3 +29,18 @@ def top_dense_rank(df: DataFrame, value: str, k: int, partition_by: list[str] |
         ranked = top.select(value, F.row_number().over(w).cast("int").alias(rank_name))
     # at most k rows per group: small by construction
     return df.join(F.broadcast(ranked), [*keys, value])
+
+
+def number_by(df: DataFrame, value: str, ties: list[str], name: str, rows_per_bucket: int = 1 << 20) -> DataFrame:
+    """Number the rows 1, 2, ... by falling ``value``; ``ties`` tells rows of one value apart.
+
+    Rows of one value are split into hash buckets, and each (value, bucket) is numbered in a task of
+    its own from the running total of the small table of their sizes, so no task sees all rows."""
+    buckets = 1 + df.count() // rows_per_bucket
+    keyed = df.withColumn("_bucket", F.pmod(F.xxhash64(*ties), F.lit(buckets)))
+    before = Window.orderBy(F.desc(value), "_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = keyed.groupBy(value, "_bucket").agg(F.count("*").alias("_n")).select(
+        value, "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    own = F.row_number().over(Window.partitionBy(value, "_bucket").orderBy(*ties))
+    return keyed.withColumn("_own", own).join(sizes, [value, "_bucket"]).withColumn(
+        name, F.col("_before") + F.col("_own")).drop("_own", "_before", "_bucket")
