@@ -14,7 +14,7 @@ artist may hold a large share of all plays) in sort-merge joins.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.keys import play_hash_key, user_id_int
@@ -78,20 +78,23 @@ def fact_plays_lake(plays: DataFrame, songs: DataFrame, artists: DataFrame) -> D
     return joined.select(*LAKE_FACT_COLUMNS).distinct()
 
 
-def catalogue_match_keys(catalogue: DataFrame) -> DataFrame:
+def catalogue_match_keys(catalogue: DataFrame, keep: list[Column] | None = None) -> DataFrame:
     """Raw catalogue rows as match keys of the hourly profile: title, artist name and the
     duration rounded to whole seconds (halves away from zero); repeats are kept."""
     return catalogue.select(
         F.col("title").alias("c_title"), F.col("artist_name").alias("c_artist"),
         round_whole("duration").alias("c_duration"), F.col("song_id").alias("songid"),
-        F.col("artist_id").alias("artistid"),
+        F.col("artist_id").alias("artistid"), *keep or [],
     )
 
 
-def fact_plays_hourly(plays: DataFrame, catalogue: DataFrame,
-                      extra_columns: list[str] | None = None) -> DataFrame:
+def fact_plays_hourly(plays: DataFrame, catalogue: DataFrame, extra_columns: list[str] | None = None,
+                      song_file: str | None = None) -> DataFrame:
     """Every play left-joined to raw catalogue rows on title, artist and rounded length.
 
+    ``extra_columns`` of the plays are kept; ``song_file`` names a column for the file of the
+    matching catalogue row, null if there is none.
+
     A play yields one row per matching catalogue row (repeats kept) or one row with null ids.
     playid is the MD5 of the session id's text and the start second; it is null when either
     is null, and two plays of one session in one second share it."""
@@ -104,6 +107,6 @@ def fact_plays_hourly(plays: DataFrame, catalogue: DataFrame,
         F.col("userAgent").alias("user_agent"), "song", "artist",
         round_whole("length").alias("p_length"), *extra,
     )
-    c = catalogue_match_keys(catalogue)
+    c = catalogue_match_keys(catalogue, [F.col("src_file").alias(song_file)] if song_file else [])
     cond = (p.song == c.c_title) & (p.artist == c.c_artist) & (p.p_length == c.c_duration)
-    return p.join(c, cond, "left").select(*HOURLY_FACT_COLUMNS, *extra)
+    return p.join(c, cond, "left").select(*HOURLY_FACT_COLUMNS, *extra, *[song_file] if song_file else [])

@@ -95,3 +95,15 @@ def gap_sessions(records: DataFrame, key: str, ts: str, gap_ms: int,
         F.max(ts).alias("session_end"), *aggs)
     w = Window.partitionBy(key).orderBy("session_start")
     return sessions.withColumn("session_seq", F.row_number().over(w).cast("int"))
+
+
+def merge_sessions(sessions: DataFrame, key: str, gap_ms: int, sums: list[str]) -> DataFrame:
+    """Join sessions of one key that lie at most ``gap_ms`` apart, adding up ``sums``."""
+    order = Window.partitionBy(key).orderBy("session_start", "session_end")
+    latest = F.max("session_end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    starts = F.when(latest.isNull() | (F.col("session_start") - latest > gap_ms), 1).otherwise(0)
+    numbered = sessions.withColumn("_starts", starts).withColumn(
+        "_session", F.sum("_starts").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy(key, "_session").agg(
+        F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
+        *[F.sum(c).alias(c) for c in sums]).drop("_session")

@@ -9,6 +9,7 @@ LOG_LINES = "log_lines"
 SONG_CATALOG = "song_catalog"
 SONG_FILES = "song_files"
 LOG_JSON_PATHS = "log_json_paths"
+FILE_ARRIVALS = "file_arrivals"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -34,3 +35,7 @@ def song_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_json_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, LOG_JSON_PATHS)
+
+
+def file_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, FILE_ARRIVALS)

@@ -16,12 +16,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.sinks import datasets
 from starmart.sources.files import relative_path
-from starmart.specs import raw_log_schema
+from starmart.specs import RAW_SONG_TYPES, raw_log_schema, schema_of
 
 LOG_GLOB = "log_data/*/*/*.json"
 DAY_MS = 86_400_000
@@ -35,6 +35,13 @@ def log_file_stream(spark: SparkSession, landing: str, files_per_trigger: int =
     return df.select(relative_path(spark, landing).alias("src_file"), *df.columns)
 
 
+def song_file_stream(spark: SparkSession, landing: str, files_per_trigger: int = 1000) -> DataFrame:
+    """The catalogue as a stream of JSON files below ``song_data``, with its ten raw fields."""
+    return (spark.readStream.schema(schema_of(RAW_SONG_TYPES)).option("maxFilesPerTrigger", files_per_trigger)
+            .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.json")
+            .json(f"{landing.rstrip('/')}/song_data"))
+
+
 def line_file_stream(spark: SparkSession, landing: str, files_per_trigger: int = 1) -> DataFrame:
     """Raw log files as a stream of lines (``src_file``, ``line``); lines end at ``\\n``."""
     df = (spark.readStream.option("maxFilesPerTrigger", files_per_trigger)
@@ -59,25 +66,67 @@ def prior_max(spark: SparkSession, progress: str, batch_id: int):
             .agg(F.max("max_ts")).first()[0])
 
 
-def on_time(spark: SparkSession, batch: DataFrame, batch_id: int, progress: str,
-            delay_ms: int) -> DataFrame:
-    """The rows of a micro-batch with a ``ts`` at or above their file's watermark (rows with
-    a null ``ts`` are dropped); records the largest ``ts`` seen so far in ``progress``."""
+def earlier_max(spark: SparkSession, batch: DataFrame, batch_id: int, progress: str) -> DataFrame:
+    """(src_file, earlier_ts) for each file of a micro-batch: the largest ts of all files before
+    it, null if there is none; records the largest ``ts`` seen so far in ``progress``."""
     prior = prior_max(spark, progress, batch_id)
     per_file = batch.groupBy("src_file").agg(F.max("ts").alias("file_max"))
-    earlier = Window.orderBy("src_file").rowsBetween(Window.unboundedPreceding, -1)
-    seen = F.max("file_max").over(earlier)
+    before = Window.orderBy("src_file").rowsBetween(Window.unboundedPreceding, -1)
+    seen = F.max("file_max").over(before)
     if prior is not None:
         seen = F.greatest(seen, F.lit(prior))
-    marks = per_file.select("src_file", (seen - F.lit(delay_ms)).alias("_watermark"))
-    # one row per file of this micro-batch: bounded by the files per trigger
-    kept = batch.join(F.broadcast(marks), "src_file").where(
-        F.col("ts").isNotNull() & (F.col("_watermark").isNull() | (F.col("ts") >= F.col("_watermark"))))
     top = per_file.agg(F.max("file_max")).first()[0]
     values = [v for v in (prior, top) if v is not None]
     spark.createDataFrame([(max(values) if values else None,)], "max_ts bigint").write.mode(
         "overwrite").parquet(batch_path(progress, batch_id))
-    return kept.drop("_watermark")
+    return per_file.select("src_file", seen.alias("earlier_ts"))
+
+
+def on_time(spark: SparkSession, batch: DataFrame, batch_id: int, progress: str,
+            delay_ms: int) -> DataFrame:
+    """The rows of a micro-batch with a ``ts`` at or above their file's watermark; rows with a
+    null ``ts`` are dropped."""
+    marks = earlier_max(spark, batch, batch_id, progress)
+    # one row per file of this micro-batch: bounded by the files per trigger
+    return batch.join(F.broadcast(marks), "src_file").where(F.col("ts").isNotNull() & (
+        F.col("earlier_ts").isNull() | (F.col("ts") >= F.col("earlier_ts") - delay_ms))).drop("earlier_ts")
+
+
+class OpenState:
+    """What later rows can still change, such as open sessions, carried from batch to batch.
+
+    Each batch merges its rows into the entries left open by the batch before.  Entries that no later
+    row can reach are written to ``closed`` once, as ``finish`` makes them, and leave the state, so the
+    work of a batch depends on what is open, not on history.  A repeated batch starts from the same
+    state and replaces its own output."""
+
+    def __init__(self, spark: SparkSession, job: str, finish: Callable[[DataFrame], DataFrame] = lambda rows: rows):
+        self.spark, self.open, self.closed = spark, f"{job.rstrip('/')}/open", f"{job.rstrip('/')}/closed"
+        self.finish = finish
+        self.made: list[int] = []
+
+    def merge(self, batch_id: int, rows: DataFrame, merge: Callable[[DataFrame], DataFrame],
+              is_open: Column) -> None:
+        """Merge a batch's entries into the open ones; ``is_open`` tells which may still change."""
+        before = batch_path(self.open, batch_id - 1)
+        if batch_id and datasets.exists(self.spark, before):
+            rows = self.spark.read.schema(rows.schema).parquet(before).unionByName(rows)
+        merged = merge(rows).withColumn("_open", F.coalesce(is_open, F.lit(True))).persist()
+        write_batch(self.finish(merged.where("NOT _open").drop("_open")), self.closed, batch_id)
+        write_batch(merged.where("_open").drop("_open"), self.open, batch_id)
+        merged.unpersist()
+        if batch_id not in self.made:
+            self.made.append(batch_id)
+        if len(self.made) > 2:  # the last two are needed if a batch is repeated
+            datasets.remove_own(self.spark, batch_path(self.open, self.made.pop(0)))
+
+    def entries(self) -> DataFrame:
+        """All closed entries, and those still open as they would be closed now."""
+        closed = datasets.read_dataset(self.spark, self.closed).drop("batch_id")
+        last = datasets.read_dataset(self.spark, self.open).agg(F.max("batch_id")).first()[0]
+        if last is None:
+            return closed
+        return closed.unionByName(self.finish(self.spark.read.parquet(batch_path(self.open, last))))
 
 
 def run_batches(stream: DataFrame, checkpoint: str,

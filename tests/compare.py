@@ -8,7 +8,7 @@ import math
 import os
 from collections import Counter
 
-TABLES = ["play_log", "log_lines", "song_catalog", "song_files", "log_json_paths"]
+TABLES = ["play_log", "log_lines", "song_catalog", "song_files", "file_arrivals", "log_json_paths"]
 
 
 def _norm(v):
