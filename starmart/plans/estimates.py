@@ -50,16 +50,20 @@ def approx_session_length_quantiles(spark: SparkSession, data_dir: str,
                                                      F.col("value").cast("double"))
 
 
-def approx_top_songs(spark: SparkSession, data_dir: str, support: float = 0.001) -> DataFrame:
-    """Songs whose plays reach ``support`` of all plays (default 0.1%), with their counts.
+def approx_top_songs(spark: SparkSession, data_dir: str, support: float = 0.001,
+                     tracked: int = 1 << 14) -> DataFrame:
+    """Songs whose plays reach about ``support`` of all plays (default 0.1%), with estimated counts.
 
-    Counts are exact: a partial count per task is combined after one shuffle of at most one
-    row per song and task, which bounds memory like a heavy-hitter sketch but without its
-    error.  Every song at 0.2% or more is reported, none below 0.05%."""
+    One pass fills a summary of fixed size that follows at most ``tracked`` songs; summaries of different
+    tasks are merged.  A count is never too low, and too high by at most 3.5 / ``tracked`` of all plays
+    (0.02%), so every song at 0.2% or more is reported and none below 0.05%."""
     p = _song_plays(spark, data_dir)
-    total = p.count()
-    counts = p.groupBy("song", "artist").agg(F.count("*").cast("double").alias("plays_est"))
-    return counts.where(F.col("plays_est") >= F.lit(support * total))
+    song = F.to_json(F.struct("song", "artist"))
+    most = int(2 / support)
+    summary = p.select(song.alias("song")).agg(F.expr(f"approx_top_k(song, {most}, {tracked})").alias("top"), F.count("*").alias("n"))
+    top = summary.select("n", F.inline("top")).where(F.col("count") >= F.lit(support) * F.col("n"))
+    return top.select(F.from_json("item", "song string, artist string").alias("s"), "count").select(
+        "s.song", "s.artist", F.col("count").cast("double").alias("plays_est"))
 
 
 def sample_plays_by_level(spark: SparkSession, data_dir: str, seed: int = 42,

@@ -121,6 +121,8 @@ HOURLY_TABLES = {
     "time": {"start_time": "timestamp_ntz", "hour": "int", "day": "int", "week": "int",
              "month": "string", "year": "int", "weekday": "string"},
 }
+HOURLY_REQUIRED = {"songplays": ["playid", "start_time", "userid"], "users": ["userid"], "songs": ["songid"],
+                   "artists": ["artistid"], "time": ["start_time"]}
 REQUIRED_COLUMNS = {
     "songplays": ["start_time", "user_id", "playid", "userid"],
     "users": ["user_id", "userid"], "songs": ["song_id", "songid"],
