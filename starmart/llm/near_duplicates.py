@@ -6,8 +6,10 @@ for all sets.  The join works on these prefixes:
 1. Documents with the same prefix and set size form one group, so copies cost no more than one text.
 2. Only prefix elements that several documents hold matter.  A group with too few of them has no
    partner; of the others' the rarest are compared, and groups that share one are tied together.
-3. Tied groups are expanded to their distinct texts, and these are verified against each other exactly,
-   in blocks of bounded size.
+3. Tied groups are expanded to their distinct texts.  Where these are too many to compare, such as the
+   pages of a site with one long footer, step 2 is repeated with their whole sets.  A footer ties no texts
+   then unless it makes up most of them.
+4. Texts that are still tied are verified against each other exactly, in blocks of bounded size.
 
 Groups are tied to the smallest group that holds an element, and verified texts to the smallest one
 that they are linked with, so the number of rows never grows with the pairs within a group.
@@ -44,15 +46,15 @@ def _least_common(size: np.ndarray | Column) -> np.ndarray | Column:
     return np.maximum(1, np.floor(size * EXTRA)).astype(np.int64)
 
 
-def _sets(text: Column) -> Column:
-    """Set size, two hashes of the whole set, one of its group, and the prefix."""
+def _sets(text: Column, whole: bool = False) -> Column:
+    """Set size, two hashes of the whole set, one of its group, and the prefix, or else the whole set."""
     @F.arrow_udf("size: bigint, one: bigint, two: bigint, group: bigint, prefix: array<bigint>")
     def sets(column: pa.Array) -> pa.Array:
         parts = []
         for words in word_slices(column, WHITE_SPACE):
             values, at = shingle_sets(words, WORDS)
             size = np.diff(at)
-            length = np.minimum(size, size - np.ceil(size * ALIKE / 100).astype(np.int64) + _least_common(size))
+            length = size if whole else np.minimum(size, size - np.ceil(size * ALIKE / 100).astype(np.int64) + _least_common(size))
             start = np.cumsum(length) - length
             own = np.arange(length.sum()) + np.repeat(at[:-1] - start, length)
             total = lambda v, a, b: (c := np.concatenate([np.zeros(1, np.uint64), np.cumsum(v, dtype=np.uint64)]))[b] - c[a]
@@ -68,13 +70,12 @@ def _sets(text: Column) -> Column:
     return sets.asNondeterministic()(text)
 
 
-def _tied_groups(groups: DataFrame) -> DataFrame:
-    """(node, component) of groups that may hold alike texts."""
+def _tied_groups(groups: DataFrame, common: Column) -> DataFrame:
+    """(node, component) of groups that may hold alike texts: `common` elements of theirs at least."""
     spark = groups.sparkSession
     elements = groups.select("group", "size", F.explode("prefix").alias("element"))
     shared = elements.groupBy("element").agg(F.count("*").alias("n")).where("n > 1")
     held = F.array_sort(F.collect_set(F.struct("n", "element")))
-    common = _least_common(F.col("size"))
     rare = (elements.join(shared, "element").groupBy("group", "size").agg(held.alias("held"))
             .where(F.size("held") >= common)
             .select("group", F.explode(F.slice("held", F.lit(1), F.size("held") - common + 1)["element"]).alias("element")))
@@ -85,6 +86,29 @@ def _tied_groups(groups: DataFrame) -> DataFrame:
     return connected_components(rare.join(first, "element").select("group", "first"))
 
 
+def tied_texts(docs: DataFrame, full: DataFrame, texts: DataFrame) -> DataFrame:
+    """(component, first_id, size) of every distinct text; only texts of one component can be alike."""
+    tied = _tied_groups(full.select("group", "size", "prefix"), _least_common(F.col("size")))
+    path = scratch_path(docs.sparkSession, "tied-texts")
+    texts.join(tied, texts["group"] == tied["node"], "left").select(
+        F.coalesce("component", "group").alias("component"), "first_id", "size").write.parquet(path)
+    members = docs.sparkSession.read.parquet(path)
+    crowded = members.groupBy("component").count().where(F.col("count") > TEXTS_TOGETHER).select("component")
+    if crowded.isEmpty():
+        return members
+    path = scratch_path(docs.sparkSession, "whole-sets")
+    docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").join(
+        members.join(crowded, "component").select(F.col("first_id").alias("doc_id")), "doc_id").select(
+        F.col("doc_id").alias("group"), _sets(F.col("text"), whole=True).alias("s")).select(
+        "group", "s.size", "s.prefix").write.parquet(path)
+    whole = docs.sparkSession.read.parquet(path)
+    again = _tied_groups(whole, F.ceil(F.col("size") * (ALIKE / 100) - 1e-9).cast("int"))
+    return members.join(crowded, "component", "left_anti").unionByName(
+        members.join(crowded, "component").join(again.select(F.col("node").alias("first_id"), F.col("component").alias("closer")),
+                                                "first_id", "left").select(
+            F.xxhash64(F.lit("whole sets"), F.coalesce("closer", "first_id")).alias("component"), "first_id", "size"))
+
+
 def _linked(table: pa.Table) -> pa.Table:
     """(a, b): each text of a block with links, and the smallest id that it is linked with through others."""
     ids, of = table["doc_id"].to_numpy(), table["component"].to_numpy()
@@ -157,11 +181,9 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     docs.select("doc_id", _sets(F.col("text")).alias("s")).select("doc_id", "s.*").write.parquet(path)
     sets = spark.read.parquet(path)
     full = sets.where("size > 0")
-    tied = _tied_groups(full.select("group", "size", "prefix"))
     texts = full.groupBy("one", "two").agg(
         F.min("doc_id").alias("first_id"), F.first("group").alias("group"), F.first("size").alias("size"))
-    members = texts.join(tied, texts["group"] == tied["node"], "left").select(
-        F.coalesce("component", "group").alias("component"), "first_id", "size")
+    members = tied_texts(docs, full, texts)
     blocks = members.groupBy("component").agg(F.count("*").alias("texts"), F.sum("size").alias("shingles")).where("texts > 1")
     part, parts = F.pmod(F.xxhash64("first_id"), F.col("parts")), F.ceil(F.greatest(
         F.col("texts") / TEXTS_TOGETHER, F.col("shingles") / SHINGLES_TOGETHER)).cast("int")

@@ -42,7 +42,9 @@ def texts():
     return out
 
 
-def test_near_duplicates(spark, texts):
+@pytest.mark.parametrize("together", [1500, 5])
+def test_near_duplicates(spark, texts, monkeypatch, together):
+    monkeypatch.setattr(near_duplicates, "TEXTS_TOGETHER", together)
     found = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates.near_duplicate_classes(table(spark, texts)).collect()}
     sets = []
     for t in texts:
@@ -60,6 +62,19 @@ def test_near_duplicates(spark, texts):
     assert {r.doc_id for r in kept.collect()} == set(label)
 
 
+def test_a_common_footer_ties_no_documents(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "TEXTS_TOGETHER", 20)
+    compared, verify = [], near_duplicates.tied_texts
+    monkeypatch.setattr(near_duplicates, "tied_texts", lambda *a: compared.append(verify(*a)) or compared[-1])
+    footer = " ".join(f"footer{i}" for i in range(40))
+    own = [" ".join(f"w{i}x{j}" for j in range(25)) for i in range(300)]
+    docs = table(spark, [f"{t} {footer}" for t in own] + [f"{own[7]} {footer} more"])
+    found = {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_classes(docs).collect()}
+    assert found == {i: 7 if i == 300 else i for i in range(301)}
+    sizes = [r["count"] for r in compared[0].groupBy("component").count().collect()]
+    assert sum(sizes) == 301 and max(sizes) == 2
+
+
 @pytest.mark.parametrize("set_bytes", [1 << 24, 100])
 def test_test_passages(spark, texts, monkeypatch, set_bytes):
     monkeypatch.setattr(decontamination, "ITEM_SET_BYTES", set_bytes)
