@@ -7,6 +7,9 @@ read them.  Each stage is stored before the next one reads it, so a lost executo
 
 from __future__ import annotations
 
+import os
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from starmart.llm.decontamination import drop_contaminated
@@ -20,8 +23,9 @@ from starmart.sources.tables import read_table
 
 #: Documents with a lower probability of being good are left out.
 LEAST_QUALITY = 0.3
-#: The key that replacements of personal data follow from; use a secret one for a corpus that is given away.
-PRIVATE_KEY = "corpus"
+#: The secret key that replacements of personal data follow from.  Set PRIVATE_DATA_KEY to give people the
+#: same replacements in every run; without it, each process draws a key that nobody knows.
+PRIVATE_KEY = os.environ.get("PRIVATE_DATA_KEY") or secrets.token_hex(16)
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
