@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from starmart.llm.components import connected_components
 from starmart.llm.words import WHITE_SPACE, mix, shingle_sets, word_slices
 from starmart.session import scratch_path
+from starmart.sinks.datasets import remove_own
 from starmart.sources.tables import read_table
 
 WORDS = 5
@@ -83,7 +84,9 @@ def _tied_groups(groups: DataFrame, common: Column) -> DataFrame:
     rare.write.parquet(path)
     rare = spark.read.parquet(path)
     first = rare.groupBy("element").agg(F.min("group").alias("first"))
-    return connected_components(rare.join(first, "element").select("group", "first"))
+    tied = connected_components(rare.join(first, "element").select("group", "first"))
+    remove_own(spark, path)  # the components have their own tables
+    return tied
 
 
 def tied_texts(docs: DataFrame, full: DataFrame, texts: DataFrame) -> DataFrame:
@@ -103,6 +106,7 @@ def tied_texts(docs: DataFrame, full: DataFrame, texts: DataFrame) -> DataFrame:
         "group", "s.size", "s.prefix").write.parquet(path)
     whole = docs.sparkSession.read.parquet(path)
     again = _tied_groups(whole, F.ceil(F.col("size") * (ALIKE / 100) - 1e-9).cast("int"))
+    remove_own(docs.sparkSession, path)
     return members.join(crowded, "component", "left_anti").unionByName(
         members.join(crowded, "component").join(again.select(F.col("node").alias("first_id"), F.col("component").alias("closer")),
                                                 "first_id", "left").select(
