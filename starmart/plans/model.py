@@ -163,3 +163,13 @@ SELECT start_time, CAST(hour(start_time) AS INTEGER) AS hour, CAST(day(start_tim
        CAST(year(start_time) AS INTEGER) AS year, CAST(dayofweek(start_time) AS VARCHAR) AS weekday
 FROM f WHERE start_time IS NOT NULL
 """
+
+#: The star report without the fact's generated key.
+STAR_REPORT_SQL = f"""
+WITH f AS ({FACT_PLAYS_WAREHOUSE_SQL}), t AS ({TIME_DIM_WAREHOUSE_SQL}), u AS ({USERS_DIM_SQL}),
+s AS ({SONGS_DIM_SQL}), a AS ({ARTISTS_DIM_SQL})
+SELECT f.session_id, f.start_time, t.week, t.weekday, f.location, f.user_agent, u.first_name AS user_name,
+       u.gender AS user_gender, u.level, s.title AS song_title, a.name AS artist_name
+FROM f JOIN t USING (start_time) JOIN u USING (user_id)
+JOIN s ON s.song_id = f.song_id AND s.artist_id = f.artist_id JOIN a ON a.artist_id = f.artist_id
+"""

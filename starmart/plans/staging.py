@@ -256,3 +256,13 @@ def scan_song_files_recursive(spark: SparkSession, data_dir: str,
                            f"{root}/not_one_object")
     return jr.good(loaded).select("src_file", *SONG_FIELDS)
 
+
+_TEXT_FIELDS = [f for f in LOG_FIELDS if WAREHOUSE_LOG_TYPES[f] == "string"]
+CONFORM_PLAY_LOG_TYPES_SQL = f"""
+SELECT {', '.join(f"TRY_CAST({'NULLIF' if f == 'userId' else ''}({f}{", ''" if f == 'userId' else ''}) AS INTEGER) AS {f}"
+                  if WAREHOUSE_LOG_TYPES[f] == 'int' else f for f in LOG_FIELDS)}
+FROM play_log
+WHERE (coalesce(userId, '') = '' OR (regexp_full_match(userId, '[0-9]+') AND TRY_CAST(userId AS INTEGER) IS NOT NULL))
+  AND {' AND '.join(f"({f} IS NULL OR TRY_CAST({f} AS INTEGER) IS NOT NULL)" for f in ('itemInSession', 'sessionId', 'status'))}
+  AND {' AND '.join(f"coalesce(strlen({f}), 0) <= {WAREHOUSE_TEXT_BYTES}" for f in _TEXT_FIELDS)}
+"""

@@ -19,3 +19,10 @@ CASES = [
 @pytest.mark.parametrize("name,query,sql", CASES, ids=[c[0] for c in CASES])
 def test_model_matches_sql(spark, sf01, name, query, sql):
     assert_same_rows(query(spark, sf01), sf01, sql)
+
+
+def test_star_report_matches_sql(spark, sf01):
+    report = model.star_report(spark, sf01)
+    ids = [r.songplay_id for r in report.select("songplay_id").collect()]
+    assert None not in ids and report.columns[0] == "songplay_id"
+    assert_same_rows(report.drop("songplay_id"), sf01, model.STAR_REPORT_SQL)

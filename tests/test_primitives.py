@@ -3,6 +3,7 @@ from collections import Counter
 import pytest
 
 from starmart.operators.identity import dense_identity
+from starmart.plans import hourly, model, staging, warehouse
 from starmart.plans import primitives as pr
 from tests.compare import assert_same_rows
 
@@ -27,6 +28,11 @@ CASES = [
     ("round_to_whole", pr.round_to_whole, pr.ROUND_TO_WHOLE_SQL),
     ("load_dimension_replace", pr.load_dimension_replace, pr.LOAD_DIMENSION_REPLACE_SQL),
     ("load_dimension_append", pr.load_dimension_append, pr.LOAD_DIMENSION_APPEND_SQL),
+    ("scan_parquet", pr.scan_parquet, model.ARTISTS_DIM_SQL),
+    ("write_parquet", pr.write_parquet, model.USERS_DIM_SQL),
+    ("scan_table", pr.scan_table, model.USERS_DIM_SQL),
+    ("sql_over_views", pr.sql_over_views, model.FACT_PLAYS_LAKE_SQL),
+    ("load_fact_append", pr.load_fact_append, hourly.ETL_HOURLY_RERUN_SQL),
 ]
 
 
@@ -53,8 +59,10 @@ def test_identity_key_is_dense(spark, sf001):
     assert sorted(ids) == list(range(len(ids)))
 
 
-def test_limit_rows_gives_ten(spark, sf001):
-    assert pr.limit_rows(spark, sf001).count() == 10
+def test_limit_rows_gives_the_first_ten(spark, sf001):
+    first = [tuple(r)[1:] for r in pr.limit_rows(spark, sf001).collect()]
+    rows = [tuple(r)[1:] for r in model.star_report(spark, sf001).collect()]
+    assert first == sorted(rows, key=lambda r: [(v is not None, v) for v in r])[:10]
 
 
 def test_table_lifecycle(spark, sf001):
@@ -69,11 +77,28 @@ def test_table_lifecycle(spark, sf001):
     assert {r.table_name for r in reset} == tables and all(r.row_count == 0 for r in reset)
 
 
-def test_insert_and_append_semantics(spark, sf001):
-    named = pr.insert_named_columns(spark, sf001)
+def test_insert_by_column_names(spark, sf01):
+    named = pr.insert_named_columns(spark, sf01)
     ids = [r.songplay_id for r in named.select("songplay_id").collect()]
-    assert len(ids) == len(set(ids)) > 0
-    assert {r.copies for r in pr.load_fact_append(spark, sf001).collect()} <= {2, 4, 6, 8}
-    staged = pr.stage_reload(spark, sf001)
-    from starmart.plans import staging
-    assert staged.count() == staging.stage_events_by_path(spark, sf001).count()
+    assert len(ids) == len(set(ids)) and None not in ids
+    assert_same_rows(named.drop("songplay_id"), sf01, model.FACT_PLAYS_WAREHOUSE_SQL)
+
+
+def test_reload_keeps_one_copy(spark, sf01):
+    staged = Counter(tuple(r) for r in pr.stage_reload(spark, sf01).collect())
+    assert staged == Counter(tuple(r) for r in staging.stage_events_by_path(spark, sf01).collect())
+
+
+def test_sorted_fact_has_all_rows_and_narrow_files(spark, sf01):
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"  # so few rows would fit in one file
+    spark.conf.set(setting, "false")
+    try:
+        fact = warehouse.fact_sorted_by_time(spark, sf01)
+    finally:
+        spark.conf.unset(setting)
+    found = Counter(tuple(r) for r in fact.drop("songplay_id", "file_name").collect())
+    assert found == Counter(tuple(r) for r in warehouse.etl_warehouse(spark, sf01).drop("songplay_id").collect())
+    ranges = sorted(tuple(r) for r in fact.where("start_time IS NOT NULL").groupBy("file_name").agg(
+        {"start_time": "min"}).join(fact.groupBy("file_name").agg({"start_time": "max"}), "file_name").select(
+        "min(start_time)", "max(start_time)").collect())
+    assert len(ranges) > 1 and all(a[1] <= b[0] for a, b in zip(ranges, ranges[1:]))

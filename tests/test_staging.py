@@ -8,6 +8,7 @@ from starmart.specs import (
     HOURLY_LOG_COLUMNS, HOURLY_LOG_TYPES, LOG_FIELDS, WAREHOUSE_LOG_TYPES,
 )
 from tests import plain_json_rules as ref
+from tests.compare import assert_same_rows
 
 WAREHOUSE_FIELDS = [(c, c, WAREHOUSE_LOG_TYPES[c]) for c in LOG_FIELDS]
 
@@ -190,3 +191,11 @@ def test_whole_files_reader_round_trip(spark, tmp_path):
     assert sorted(got.values(), key=str) == sorted([None, None, "malformed"], key=str)
     good = {r.song_id: r.title for r in jr.good(loaded).collect()}
     assert good == {"SO1": "x", "SO2": "café"}
+
+
+def test_conformed_log_matches_sql_and_rejects_the_rest(spark, sf01):
+    good = staging.conform_play_log_types(spark, sf01)
+    assert_same_rows(good, sf01, staging.CONFORM_PLAY_LOG_TYPES_SQL)
+    conformed = staging.conform_log_types(staging.play_log(spark, sf01))
+    assert conformed.where("reason IS NULL").count() == good.count()
+    assert {r.reason for r in conformed.select("reason").distinct().collect()} <= {None, "bad_value", "too_long"}
