@@ -74,6 +74,13 @@ def append(df: DataFrame, path: str, partition_by: list[str] | None = None) -> N
     _writer(df, partition_by).mode("append").parquet(path)
 
 
+def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
+    """Replace the partitions that ``df`` has rows for by its rows, which must not be computed from
+    the dataset; all other partitions stay."""
+    (_writer(df, partition_by).mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").parquet(path))
+
+
 def overwrite(df: DataFrame, path: str, partition_by: list[str] | None = None,
               many_values: bool = False) -> None:
     """Replace the whole dataset (every partition) with the rows."""
@@ -152,7 +159,5 @@ def replace_partitions(spark: SparkSession, df: DataFrame, path: str,
     the copy stays, so no row is lost."""
     staged = f"{path.rstrip('/')}.staged-{uuid.uuid4().hex[:12]}"
     overwrite(df, staged, partition_by)
-    rows = read_dataset(spark, staged, df.schema)
-    (_writer(rows, partition_by).mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").parquet(path))
+    overwrite_partitions(read_dataset(spark, staged, df.schema), path, partition_by)
     remove_own(spark, staged)
