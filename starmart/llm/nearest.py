@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
+from starmart.session import scratch_path
 from starmart.sources.tables import read_table
 
 BEST = 10
@@ -108,21 +109,20 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = BEST) -> DataF
     A query gets fewer rows if fewer other vectors of its size exist.  Repeated ids count as
     separate vectors, but never answer a query of their own id.  Products beyond 64 bits wrap.
 
-    Queries travel to the vectors in sets of bounded size, and each task returns k rows for each.
+    Queries travel to the vectors in sets of bounded size, and each task returns k rows for each.  A set's
+    rows are stored before the next one is sent, so the driver never holds more than one set.
     """
+    spark, folder = vectors.sparkSession, scratch_path(vectors.sparkSession, "nearest")
     sets = 1 + queries.count() // QUERIES_AT_ONCE
-    parts = []
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     for i in range(sets):
         own = queries.select("vec_id", "vector").where(F.pmod(F.xxhash64("vec_id"), F.lit(sets)) == i).toArrow()
-        parts.append(vectors.select("vec_id", "vector").mapInArrow(
+        found = vectors.select("vec_id", "vector").mapInArrow(
             _searcher([x for b in own.combine_chunks().to_batches() for x in _columns(b, QUERIES_TOGETHER)], k),
-            "query_id bigint, vec_id bigint, score bigint"))
-    found = parts[0]
-    for part in parts[1:]:
-        found = found.unionAll(part)
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
-        "query_id", "rank", "vec_id", "score")
+            "query_id bigint, vec_id bigint, score bigint")
+        found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
+            "query_id", "rank", "vec_id", "score").write.parquet(f"{folder}/set={i}")
+    return spark.read.parquet(folder).select("query_id", "rank", "vec_id", "score")
 
 
 def _searcher(queries: list[tuple[np.ndarray, np.ndarray]], k: int):

@@ -186,7 +186,9 @@ def test_toxic_words_are_weighed_by_the_whole_corpus(spark):
     assert score(["awfulness", None]) > 0 > score(["other", None])
 
 
-def test_nearest(spark):
+@pytest.mark.parametrize("at_once", [20_000, 3])
+def test_nearest(spark, monkeypatch, at_once):
+    monkeypatch.setattr(nearest, "QUERIES_AT_ONCE", at_once)
     rng = random.Random(2)
     rows = [(i, [rng.choice([-0.5, 0.0, 0.25, 1.0]) for _ in range(20)]) for i in range(80)]
     rows += [(100, None), (101, [None] * 20), (102, [float("nan")] * 20), (103, rows[0][1]), (104, [1.0])]
