@@ -92,8 +92,9 @@ def fact_clustered_by_time_and_user(spark: SparkSession, data_dir: str, files: i
     """Store the warehouse fact so that reading a few days and reading a few users both skip most of its
     files; each file's name below the dataset's folder, rows and ranges."""
     path = scratch_path(spark, "fact-clustered")
-    write_clustered(fact_plays_warehouse(spark, data_dir), path, "start_time", "user_id", files)
-    return spark.read.parquet(path).groupBy(F.regexp_extract("_metadata.file_path", "[^/]+/[^/]+$", 0).alias("file")).agg(
+    fact = fact_plays_warehouse(spark, data_dir)
+    write_clustered(fact, path, "start_time", "user_id", files)
+    return datasets.read_dataset(spark, path, fact.schema).groupBy(F.regexp_extract("_metadata.file_path", "[^/]+/[^/]+$", 0).alias("file")).agg(
         F.count("*").alias("rows"), F.min("start_time").alias("min_start_time"), F.max("start_time").alias("max_start_time"),
         F.min("user_id").alias("min_user_id"), F.max("user_id").alias("max_user_id"))
 

@@ -91,6 +91,8 @@ def recommend(earlier: DataFrame, folder: str) -> DataFrame:
     earlier.groupBy("user_id", "song", "artist").agg(F.count("*").alias("plays")).join(
         songs, ["song", "artist"]).select("user_id", "place", "artist", "plays").write.parquet(f"{folder}/counts")
     counts = spark.read.parquet(f"{folder}/counts")
+    if counts.isEmpty():  # nothing to learn from
+        return spark.createDataFrame([], "user_id int, rank int, song string, artist string, score double, by_plays int")
     blocks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     model = ALS(userCol="user_id", itemCol="place", ratingCol="plays", implicitPrefs=True, rank=FACTORS, maxIter=TURNS,
                 regParam=PULL, alpha=CONFIDENCE, seed=1, numUserBlocks=blocks, numItemBlocks=blocks).fit(counts)

@@ -98,3 +98,8 @@ def test_numbers_follow_the_value_and_have_no_gaps(spark):
     found = number_by(spark.createDataFrame(rows, "id int, plays int"), "plays", ["id"], "place", rows_per_bucket=50).collect()
     assert sorted(r.place for r in found) == list(range(1, 301))
     assert [r.plays for r in sorted(found, key=lambda r: r.place)] == sorted((p for _, p in rows), reverse=True)
+
+
+def test_no_plays_give_no_recommendations(spark):
+    nobody = spark.createDataFrame([], "user_id int, song string, artist string")
+    assert suggestions.recommend(nobody, scratch_path(spark, "no-plays")).count() == 0
