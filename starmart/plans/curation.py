@@ -1,5 +1,5 @@
 """Catalogue and log curation reports: conflicting deliveries, artist variants, repeated
-log records, and plays that match no catalogue song."""
+log records, plays that match no catalogue song, and the entries spelled most like them."""
 
 from __future__ import annotations
 
@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 
 from starmart.functions.unicode import fold_text
 from starmart.operators.dimensions import song_plays
-from starmart.session import use_utc
+from starmart.operators.similar_text import closest_pairs
+from starmart.session import scratch_path, use_utc
 from starmart.sources.tables import play_log, song_catalog
 from starmart.specs import LOG_FIELDS
 
 SONG_VALUE_COLUMNS = ["title", "artist_id", "year", "duration"]
+#: Typing errors that a played title and artist may have together, compared with a catalogue entry.
+MOST_ERRORS = 2
 ARTIST_VALUE_COLUMNS = ["artist_name", "artist_location", "artist_latitude", "artist_longitude"]
 
 
@@ -84,6 +87,38 @@ def unmatched_plays_report(spark: SparkSession, data_dir: str) -> DataFrame:
                       F.coalesce("near_match", F.lit(False)).alias("near_match"))
 
 
+def suggest_matches(plays: DataFrame, catalogue: DataFrame, errors: int = MOST_ERRORS) -> DataFrame:
+    """The catalogue entries spelled most like each played (song, artist) that no entry equals.
+
+    Letter case, ways to write accents and surplus white space cost nothing.  A played pair with no
+    entry within ``errors`` characters has no row; entries equally near all have one.  Rows with a null
+    song, artist, title or artist name take no part."""
+    spark, folder = plays.sparkSession, scratch_path(plays.sparkSession, "catalogue-matches")
+
+    def stored(pairs: DataFrame, song: str, artist: str) -> DataFrame:
+        # folding runs in Python, so it is done once, on distinct pairs
+        path = f"{folder}/{song}"
+        one_blank = lambda c: F.regexp_replace(fold_text(c), r"(?U)\s+", " ")
+        pairs.withColumns({"folded_song": one_blank(song), "folded_artist": one_blank(artist)}).write.parquet(path)
+        return spark.read.parquet(path)
+
+    entries = catalogue.select("title", "artist_name").dropna().distinct()
+    counts = plays.select("song", "artist").dropna().groupBy("song", "artist").agg(F.count("*").alias("plays"))
+    unknown = stored(counts.join(entries, (F.col("song") == F.col("title")) & (F.col("artist") == F.col("artist_name")),
+                                 "left_anti"), "song", "artist")
+    listed = stored(entries, "title", "artist_name")
+    folded = ("folded_song", "folded_artist")
+    near = closest_pairs(unknown, listed, folded, errors)
+    listed = listed.withColumnsRenamed({c: f"near_{c}" for c in folded})
+    return near.join(unknown, [*folded]).join(listed, [f"near_{c}" for c in folded]).select(
+        "song", "artist", "title", "artist_name", "distance", "plays")
+
+
+def suggest_catalogue_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For played songs missing from the catalogue, the entries they were probably meant to be."""
+    return suggest_matches(song_plays(play_log(spark, data_dir)), song_catalog(spark, data_dir))
+
+
 CATALOGUE_CONFLICTS_REPORT_SQL = """
 WITH v AS (SELECT song_id, title, artist_id, year, duration, count(*) AS n
            FROM song_catalog WHERE song_id IS NOT NULL GROUP BY ALL)

@@ -14,8 +14,11 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -74,6 +77,28 @@ def append(df: DataFrame, path: str, partition_by: list[str] | None = None) -> N
     _writer(df, partition_by).mode("append").parquet(path)
 
 
+def append_missing(spark: SparkSession, df: DataFrame, path: str, partition_by: str) -> None:
+    """Add the distinct rows of ``df`` that the dataset does not hold yet; nulls count as equal.
+
+    No stored file is changed, and only the partitions that ``df`` has rows for are read.  Adding the
+    same rows again adds nothing, and after a write that broke off it adds what is missing."""
+    rows = df.distinct()
+    if not exists(spark, path):
+        append(rows, path, [partition_by])
+        return
+    own = f"{path.rstrip('/')}.new-{uuid.uuid4().hex[:12]}"
+    overwrite(rows, own)
+    rows = read_dataset(spark, own, df.schema)
+    values = [r[0] for r in rows.select(partition_by).distinct().collect()]
+    touched = F.col(partition_by).isin([v for v in values if v is not None])
+    if None in values:
+        touched = touched | F.col(partition_by).isNull()
+    stored = read_dataset(spark, path, df.schema).where(touched)
+    same = reduce(and_, [rows[c].eqNullSafe(stored[c]) for c in df.columns])
+    append(rows.join(stored, same, "left_anti"), path, [partition_by])
+    remove_own(spark, own)
+
+
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Replace the partitions that ``df`` has rows for by its rows, which must not be computed from
     the dataset; all other partitions stay."""
