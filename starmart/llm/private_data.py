@@ -3,7 +3,8 @@
 Equal entities get equal replacements everywhere, also when they are written differently, and
 different entities get different ones, which are checked against each other and against all real
 entities.  Replacements follow from a secret key, so they can't be traced back without it.  They keep
-the format (separators, lengths, letter case), and names keep their title, gender and script.  Each
+the format (separators, lengths, letter case), card and account numbers keep valid check digits, and
+names keep their title, gender and script.  Each
 word of a name has its own replacement, so a full name and a later surname alone still belong together,
 and people who share only a part of their names stay apart.  Only DataFrame functions are used.
 """
@@ -16,12 +17,25 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from starmart.session import scratch_path
+from starmart.sinks.datasets import exists
 from starmart.sources.tables import read_table
 
 #: Titles before a name, by gender.
 TITLES = {
     "male": ["Mr", "Herr", "Monsieur", "Señor", "Господин"],
     "female": ["Mrs", "Ms", "Miss", "Frau", "Madame", "Señora", "Госпожа"],
+    "either": ["Dr", "Prof"],
+}
+#: Common given names by gender, which show a name without a title; none is also a common word or place.
+GIVEN_NAMES = {
+    "male": "Alexander Andreas Andrew Antoine Antonio Benjamin Brian Carlos Charles Daniel David Diego Edward Emmanuel Fernando François "
+            "Frank Friedrich Georg George Hans Heinrich Henri Henry Jacques James Javier Jean Johann John Jorge José Joseph Juan Julien Karl "
+            "Kevin Klaus Laurent Louis Luis Manuel Matthew Matthias Michael Michel Miguel Nicolas Pablo Paul Pedro Peter Philippe Pierre "
+            "Richard Robert Sebastian Stefan Stephen Steven Thomas Timothy Wilhelm William Wolfgang",
+    "female": "Alice Amélie Ana Andrea Angela Anna Anne Barbara Beatriz Birgit Brigitte Camille Carmen Carolina Catherine Claudia Deborah "
+              "Élise Elizabeth Emily Emma Franziska Françoise Gabriele Hannah Heike Helen Inés Isabel Isabelle Jane Jennifer Jessica Julia "
+              "Karen Katharina Laura Linda Lisa Lucía Margaret María Maria Marie Martina Mary Michelle Monika Nathalie Nicole Patricia Petra "
+              "Rebecca Rosa Ruth Sabine Sandra Sarah Sofía Sophie Susan Susanne Ursula Valérie",
 }
 _ANY_TITLE = "|".join(t for own in TITLES.values() for t in own)
 #: A name's title with further titles after it, which stay as they are.
@@ -32,6 +46,10 @@ NAME_WORD = (rf"(?!(?:{_ANY_TITLE}|Dr|Prof|Jr|Sr|Junior|Senior|I{{2,3}}|IV)(?!\p
 #: What can stand before such a word: initials, and particles of surnames.
 BEFORE_WORD = (r"(?:\p{Lu}(?:\.[ \u00A0-]?|[ \u00A0])){0,9}+(?:(?:van|von|vom|zu|zur|zum|der|den|dem|ter|ten|de|del|della|di|da|do|dos|das|du"
                r"|des|la|las|le|les|los|y|e|und|al|el|bin|ibn)[ \u00A0]|[dDlL]['’](?=\p{Lu})){0,4}+")
+#: The place before a given name that another word of the name follows.
+GIVEN = rf"(?=\p{{Lu}})\b(?=(?:{'|'.join(' '.join(GIVEN_NAMES.values()).split())})[ \u00A0]{BEFORE_WORD}{NAME_WORD})"
+#: Words that show a bare number of 9 to 12 digits after them to be somebody's.
+OWNERS_WORD = r"(?<=(?i:phone|tel|call|fax|mobile|account|konto|passport|ssn|ausweis|compte|cuenta|teléfono|téléphone)(?:\.? ?:| no\.?| number|\.)? {0,2})"
 #: Countries by the length of their bank account numbers (IBAN).
 IBAN_COUNTRIES = {
     15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
@@ -53,9 +71,10 @@ KINDS = {
     "secret": r"(?<![0-9A-Za-z])(?=[0-9A-Fa-f]{0,31}\d)(?!\d++(?![0-9A-Za-z]))[0-9A-Fa-f]{32,}(?![0-9A-Za-z])",
     "iban": r"(?=[A-Z]{2}\d)(?<![0-9A-Za-z])(?:" + "|".join(
         rf"(?:{own.replace(' ', '|')})\d\d(?:[ \u00A0-]?[0-9A-Z]){{{n - 4}}}" for n, own in IBAN_COUNTRIES.items()) + ")(?![0-9A-Za-z])",
-    "phone": r"(?:(?=[\d+(])(?<![\d+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)|" + INTERNATIONAL + ")",
-    "number": r"(?=\d)(?<![\d.])(?:\d{3}-\d{2}-\d{4}|\d{4}(?:[ -]\d{4}){3}|\d{9,}+)(?!\d)",
-    "name": f"{TITLE}{BEFORE_WORD}{NAME_WORD}(?:[ \\u00A0]{BEFORE_WORD}{NAME_WORD}){{0,7}}+",
+    "phone": r"(?:(?=[\d+(])(?<![\d+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"
+             r"|(?=0)(?<![\d+])0[1-9](?:[ .-]\d\d){4}(?![ .-]?\d)|" + INTERNATIONAL + ")",
+    "number": rf"(?=\d)(?<![\d.])(?:\d{{3}}-\d{{2}}-\d{{4}}|\d{{4}}(?:[ -]\d{{4}}){{3}}|\d{{13,}}+|{OWNERS_WORD}\d{{9,12}}+)(?!\d)",
+    "name": f"(?:(?=\\p{{Lu}}){TITLE}|{GIVEN}){BEFORE_WORD}{NAME_WORD}(?:[ \\u00A0]{BEFORE_WORD}{NAME_WORD}){{0,7}}+",
 }
 ENTITY = "|".join(KINDS.values())
 #: One of these is in every text with an entity; looking for them is much faster than a pattern.
@@ -74,12 +93,12 @@ MOST_ATTEMPTS = 50
 
 
 def _has_entity(text: Column) -> Column:
-    hinted = reduce(or_, [text.contains(x) for x in HINTS])
+    hinted = reduce(or_, [text.contains(x) for x in HINTS]) | text.rlike(GIVEN)
     return F.coalesce(hinted & text.rlike(ENTITY), F.lit(False))
 
 
 def _kind(value: Column) -> Column:
-    kind = F.lit("name")
+    kind = F.when(value.rlike("^[0-9]"), "number").otherwise("name")  # a bare number, known by the word before it
     for name in reversed([k for k in KINDS if k != "name"]):
         kind = F.when(value.rlike(f"^(?:{KINDS[name]})$"), F.lit(name)).otherwise(kind)
     return kind
@@ -101,7 +120,30 @@ def _same(kind: Column, value: Column) -> Column:
 
 
 def _is_female(value: Column) -> Column:
-    return value.rlike("^(?:" + "|".join(TITLES["female"]) + r")\b")
+    titled = lambda gender: value.rlike("^(?:" + "|".join(TITLES[gender]) + r")\b")
+    given = F.exists(F.slice(_name_words(value), 1, 1), lambda w: w.isin(GIVEN_NAMES["female"].split()))
+    return titled("female") | (~titled("male") & given)
+
+
+def _luhn(digits: Column) -> Column:
+    """The sum that is a multiple of 10 for card numbers: every second digit from the right counts double."""
+    weighed = F.transform(F.split(F.reverse(digits), ""), lambda c, i: F.coalesce(c.try_cast("int"), F.lit(0)) * (1 + i % 2))
+    return F.aggregate(weighed, F.lit(0), lambda done, x: (done + x - F.when(x > 9, 9).otherwise(0)).cast("int"))
+
+
+def _with_check_digits(kind: Column, same: Column, drawn: Column) -> Column:
+    """A drawn card number or bank account with the check digits that belong to it."""
+    body = drawn.substr(F.lit(1), F.length(drawn) - 1)
+    card = F.concat(body, ((10 - _luhn(F.concat(body, F.lit("0"))) % 10) % 10).cast("string"))
+    country, account = F.left(drawn, F.lit(2)), drawn.substr(F.lit(5), F.length(drawn))
+    rest = F.aggregate(F.split(F.concat(account, country, F.lit("00")), ""), F.lit(0), lambda done, c: F.when(
+        c.rlike("[A-Z]"), (done * 100 + F.ascii(c) - 55) % 97).otherwise((done * 10 + F.coalesce(c.try_cast("int"), F.lit(0))) % 97).cast("int"))
+    return (F.when(kind == "iban", F.concat(country, F.lpad((98 - rest).cast("string"), 2, "0"), account))
+            .when(_is_card(kind, same), card).otherwise(drawn))
+
+
+def _is_card(kind: Column, same: Column) -> Column:
+    return (kind == "number") & F.length(same).between(13, 19) & (_luhn(same) % 10 == 0)
 
 
 def _drawn(kind: Column, same: Column, key: str, attempt: int) -> Column:
@@ -109,9 +151,9 @@ def _drawn(kind: Column, same: Column, key: str, attempt: int) -> Column:
     seed = F.sha2(F.concat_ws("|", F.lit(key), kind, same, F.lit(str(attempt))), 256)
     more = F.concat(seed, F.sha2(seed, 256))
     number = lambda i, size=4: F.conv(F.substring(more, i, size), 16, 10).cast("int")
-    # What stays of an entity: the country of a phone number or bank account.
-    country = F.when(kind == "phone", F.regexp_extract(same, rf"^\+{COUNTRY_CODE}", 0)).when(
-        kind == "iban", F.left(same, F.lit(2))).otherwise(F.lit(""))
+    # What stays of an entity: the country of a phone number or bank account, a trunk zero, a card's network.
+    country = F.when(kind == "phone", F.regexp_extract(same, rf"^(?:\+{COUNTRY_CODE}|0)", 0)).when(
+        kind == "iban", F.left(same, F.lit(2))).when(_is_card(kind, same), F.left(same, F.lit(1))).otherwise(F.lit(""))
     at = lambda i: F.conv(more.substr((i - 1) % 32 * 4 + 1, F.lit(4)), 16, 10).cast("int")
     digits = F.concat(country, F.array_join(F.transform(
         F.sequence(F.lit(1), F.greatest(F.length(same) - F.length(country), F.lit(1))), lambda i: F.when(
@@ -125,7 +167,7 @@ def _drawn(kind: Column, same: Column, key: str, attempt: int) -> Column:
     return (F.when(kind == "email", F.concat(F.lit("u"), F.substring(seed, 1, 14), F.lit("@mail.example")))
             .when(kind == "address", F.concat_ws(".", *[(1 + number(i) % 254).cast("string") for i in (1, 5, 9, 13)]))
             .when(kind == "secret", F.repeat(seed, F.ceil(F.length(same) / 64).cast("int")).substr(F.lit(1), F.length(same)))
-            .when(kind == "name", F.when(cyrillic, name("cyrillic")).otherwise(name("latin"))).otherwise(digits))
+            .when(kind == "name", F.when(cyrillic, name("cyrillic")).otherwise(name("latin"))).otherwise(_with_check_digits(kind, same, digits)))
 
 
 def _written_name(value: Column, drawn: Column, key: str) -> Column:
@@ -170,9 +212,11 @@ def _written(kind: Column, value: Column, new: Column, key: str) -> Column:
             .when(upper, F.upper(drawn)).otherwise(drawn))
 
 
-def _dictionary(found: DataFrame, key: str) -> DataFrame:
+def _dictionary(found: DataFrame, key: str, stored: str | None) -> DataFrame:
     """(kind, same, drawn): a distinct replacement for each distinct entity.
 
+    Entities in the `stored` dictionary keep their replacements, and new ones are added to it.
+
     Of entities that would get equal replacements the smallest keeps it, and the others, as well as
     those whose replacement is a real entity, draw again until nothing is left to settle.
     """
@@ -182,7 +226,9 @@ def _dictionary(found: DataFrame, key: str) -> DataFrame:
     real = spark.read.parquet(open_path)
     taken = real.select("kind", F.when(F.col("kind") == "name", F.regexp_replace("same", "(?:na?|на?)$", ""))
                         .otherwise(F.col("same")).alias("drawn"))
-    waiting, settled = real, None
+    known = spark.read.parquet(stored) if stored and exists(spark, stored) else None
+    waiting, settled = real if known is None else real.join(known, ["kind", "same"], "left_anti"), known
+    new_paths = []
     for attempt in range(MOST_ATTEMPTS):
         drawn = waiting.withColumn("drawn", _drawn(F.col("kind"), F.col("same"), key, attempt))
         free = (drawn.groupBy("kind", "drawn").agg(F.min("same").alias("same"))
@@ -191,19 +237,24 @@ def _dictionary(found: DataFrame, key: str) -> DataFrame:
             free = free.join(settled, ["kind", "drawn"], "left_anti")
         path = scratch_path(spark, f"replacements-{attempt}")
         free.select("kind", "same", "drawn").write.parquet(path)
+        new_paths.append(path)
         new = spark.read.parquet(path)
         settled = new if settled is None else settled.unionByName(new)
         waiting = real.join(settled, ["kind", "same"], "left_anti")
         if waiting.isEmpty():
+            if stored:
+                spark.read.parquet(*new_paths).write.mode("append").parquet(stored)
             return settled
     raise RuntimeError(f"some entities have no replacement of their own after {MOST_ATTEMPTS} attempts")
 
 
-def replace_private_data(docs: DataFrame, key: str, into: str | None = None) -> DataFrame:
+def replace_private_data(docs: DataFrame, key: str, into: str | None = None, dictionary: str | None = None) -> DataFrame:
     """Documents with personal data in `text` replaced; n_chars, if there, follows.
 
     docs: any table with `text`.  Other columns and all rows stay as they are; null texts stay null.
     With `into`, a column of that name gives the number of replaced places (0 for null texts).
+    `dictionary` is a path at which replacements are kept, so that later documents with the same key give
+    the same people the same names; it links them to their replacements, so guard it like the key.
     Documents without personal data are not shuffled.  An entity in very many documents is reduced
     to one row of the dictionary before its replacement is drawn.
     """
@@ -215,7 +266,7 @@ def replace_private_data(docs: DataFrame, key: str, into: str | None = None) ->
     (docs.where(_has_entity(text)).select(F.xxhash64(text).alias("hash"), F.explode(F.array_distinct(places)).alias("value"))
      .distinct().withColumn("kind", _kind(value)).withColumn("same", F.explode(_same(F.col("kind"), value))).write.parquet(path))
     found = spark.read.parquet(path)
-    drawn = found.join(_dictionary(found, key), ["kind", "same"]).groupBy("hash", "value", "kind").agg(
+    drawn = found.join(_dictionary(found, key, dictionary), ["kind", "same"]).groupBy("hash", "value", "kind").agg(
         F.map_from_entries(F.collect_list(F.struct("same", "drawn"))).alias("drawn"))
     pairs = drawn.select("hash", F.struct("value", _written(F.col("kind"), value, F.col("drawn"), key).alias("new")).alias("pair"))
     new_of = pairs.groupBy("hash").agg(F.map_from_entries(F.collect_list("pair")).alias("new of the text"))

@@ -282,6 +282,35 @@ def test_phones_accounts_and_numbers_of_other_layouts(spark):
     assert new[6] != old[6] and new[7][:20] != "7" * 20 and new[8] == old[8]
 
 
+def test_names_without_titles_and_ordinary_numbers(spark):
+    # People and numbers made up for this test.
+    old = ["Contact John Smith today", "Dr. Anna Meier and Mr Smith", "Ring 01 23 45 67 89 now", "The fund holds 1234567890 shares",
+           "Account no. 1234567890", "card 4111111111111111 or 4111 1111 1111 1111", "DE89370400440532013000", "John went. Anna and Paul stay"]
+    new = {r.doc_id: r.text for r in private_data.replace_private_data(table(spark, old), "k").collect()}
+    w = "([A-Z][a-z]+)"
+    smith = re.fullmatch(f"Contact {w} {w} today", new[0])[2]
+    anna = re.fullmatch(rf"Dr\. {w} {w} and Mr {smith}", new[1])[1]
+    assert anna.endswith("na") and not re.search("John|Smith|Anna|Meier", new[0] + new[1])
+    assert re.fullmatch(r"Ring 0\d \d\d \d\d \d\d \d\d now", new[2]) and new[2] != old[2]
+    assert new[3] == old[3] and new[7] == old[7] and re.fullmatch(r"Account no\. \d{10}", new[4]) and new[4] != old[4]
+    joined, spaced = new[5].removeprefix("card ").split(" or ")
+    doubled = [int(c) * (1 + i % 2) for i, c in enumerate(reversed(joined))]
+    assert joined == spaced.replace(" ", "") != "4" + "1" * 15 and joined[0] == "4" and sum(x - 9 * (x > 9) for x in doubled) % 10 == 0
+    assert int("".join(str(int(c, 36)) for c in new[6][4:] + new[6][:4])) % 97 == 1 and new[6] != old[6]
+
+
+def test_later_documents_keep_earlier_replacements(spark, monkeypatch):
+    # With few names to draw from, whose replacement is taken depends on who came first.
+    monkeypatch.setattr(private_data, "SYLLABLES", {script: own[:1] * 15 + own[1:2] for script, own in private_data.SYLLABLES.items()})
+    path = scratch_path(spark, "dictionary")
+    people = [f"Mr {a}{b}" for a in ("Ba", "Ko", "Mi") for b in ("rt", "lm", "nd", "st")]
+    replaced = lambda own: {own[r.doc_id]: r.text for r in private_data.replace_private_data(table(spark, own), "k", dictionary=path).collect()}
+    first = replaced(people[6:])
+    second = replaced(people)
+    assert {p: second[p] for p in first} == first and len(set(second.values())) == len(people)
+    assert replaced(people) == second
+
+
 def test_token_totals(spark):
     rng = random.Random(8)
     path = scratch_path(spark, "totals")
