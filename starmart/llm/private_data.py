@@ -12,6 +12,7 @@ and people who share only a part of their names stay apart.  Only DataFrame func
 from __future__ import annotations
 
 from functools import reduce
+from itertools import groupby
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
@@ -46,8 +47,11 @@ NAME_WORD = (rf"(?!(?:{_ANY_TITLE}|Dr|Prof|Jr|Sr|Junior|Senior|I{{2,3}}|IV)(?!\p
 #: What can stand before such a word: initials, and particles of surnames.
 BEFORE_WORD = (r"(?:\p{Lu}(?:\.[ \u00A0-]?|[ \u00A0])){0,9}+(?:(?:van|von|vom|zu|zur|zum|der|den|dem|ter|ten|de|del|della|di|da|do|dos|das|du"
                r"|des|la|las|le|les|los|y|e|und|al|el|bin|ibn)[ \u00A0]|[dDlL]['’](?=\p{Lu})){0,4}+")
+#: Given names by their first letter, so that a pattern tries few of them at each capital.
+_BY_LETTER = "|".join(f"{first}(?:{'|'.join(name[1:] for name in own)})" for first, own in groupby(
+    sorted(" ".join(GIVEN_NAMES.values()).split()), key=lambda name: name[0]))
 #: The place before a given name that another word of the name follows.
-GIVEN = rf"(?=\p{{Lu}})\b(?=(?:{'|'.join(' '.join(GIVEN_NAMES.values()).split())})[ \u00A0]{BEFORE_WORD}{NAME_WORD})"
+GIVEN = rf"(?=[A-ZÉ])\b(?=(?:{_BY_LETTER})[ \u00A0]{BEFORE_WORD}{NAME_WORD})"
 #: Words that show a bare number of 9 to 12 digits after them to be somebody's.
 OWNERS_WORD = r"(?<=(?i:phone|tel|call|fax|mobile|account|konto|passport|ssn|ausweis|compte|cuenta|teléfono|téléphone)(?:\.? ?:| no\.?| number|\.)? {0,2})"
 #: Countries by the length of their bank account numbers (IBAN).
@@ -71,10 +75,10 @@ KINDS = {
     "secret": r"(?<![0-9A-Za-z])(?=[0-9A-Fa-f]{0,31}\d)(?!\d++(?![0-9A-Za-z]))[0-9A-Fa-f]{32,}(?![0-9A-Za-z])",
     "iban": r"(?=[A-Z]{2}\d)(?<![0-9A-Za-z])(?:" + "|".join(
         rf"(?:{own.replace(' ', '|')})\d\d(?:[ \u00A0-]?[0-9A-Z]){{{n - 4}}}" for n, own in IBAN_COUNTRIES.items()) + ")(?![0-9A-Za-z])",
-    "phone": r"(?:(?=[\d+(])(?<![\d+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"
-             r"|(?=0)(?<![\d+])0[1-9](?:[ .-]\d\d){4}(?![ .-]?\d)|" + INTERNATIONAL + ")",
+    "phone": r"(?=[\d+(])(?:(?<![\d+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"
+             r"|(?<![\d+])0[1-9](?:[ .-]\d\d){4}(?![ .-]?\d)|" + INTERNATIONAL + ")",
     "number": rf"(?=\d)(?<![\d.])(?:\d{{3}}-\d{{2}}-\d{{4}}|\d{{4}}(?:[ -]\d{{4}}){{3}}|\d{{13,}}+|{OWNERS_WORD}\d{{9,12}}+)(?!\d)",
-    "name": f"(?:(?=\\p{{Lu}}){TITLE}|{GIVEN}){BEFORE_WORD}{NAME_WORD}(?:[ \\u00A0]{BEFORE_WORD}{NAME_WORD}){{0,7}}+",
+    "name": f"(?=[A-ZÉА-Я])(?:{TITLE}|{GIVEN}){BEFORE_WORD}{NAME_WORD}(?:[ \\u00A0]{BEFORE_WORD}{NAME_WORD}){{0,7}}+",
 }
 ENTITY = "|".join(KINDS.values())
 #: One of these is in every text with an entity; looking for them is much faster than a pattern.
