@@ -5,7 +5,7 @@ import re
 from pyspark.sql import functions as F
 
 from starmart.operators import facts
-from starmart.plans import warehouse
+from starmart.plans import primitives, warehouse
 
 PLAY = ("page string, ts bigint, userId string, firstName string, lastName string, gender string, level string, "
         "sessionId bigint, location string, userAgent string, song string, artist string")
@@ -35,9 +35,10 @@ def test_lake_plays_that_give_equal_rows_count_once(spark, tmp_path):
     spark.createDataFrame(catalogue, CATALOGUE).write.parquet(str(tmp_path / "song_catalog.parquet"))
     log, songs = (spark.read.parquet(str(tmp_path / f"{n}.parquet")) for n in ("play_log", "song_catalog"))
     fact = facts.fact_plays_lake(log, songs, songs.withColumnRenamed("artist_name", "name"))
+    in_sql = primitives.sql_over_views(spark, str(tmp_path))
     want = sorted((start, song, artist) for start in ("2018-11-02 01:25:34", "2018-11-02 01:26:39")
                   for song in ("S1", "S2") for artist in ("A1", "A2"))
-    for df in (fact,):
+    for df in (fact, in_sql):
         assert sorted((r.start_time, r.song_id, r.artist_id) for r in df.collect()) == want
         assert not shuffled_after_joins(df)  # combinations can far outnumber the plays
 
