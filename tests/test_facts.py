@@ -5,7 +5,8 @@ import re
 from pyspark.sql import functions as F
 
 from starmart.operators import facts
-from starmart.plans import primitives, warehouse
+from starmart.plans import lake, primitives, warehouse
+from starmart.sinks import datasets
 
 PLAY = ("page string, ts bigint, userId string, firstName string, lastName string, gender string, level string, "
         "sessionId bigint, location string, userAgent string, song string, artist string")
@@ -59,3 +60,17 @@ def test_repeated_keys_are_found(spark):
     keys = spark.range(5000).select(F.col("id").alias("key")).unionAll(far)
     assert not warehouse.has_repeats(keys, "key")
     assert warehouse.has_repeats(keys.unionAll(spark.createDataFrame([((1 << 60) + 63,)], "key bigint")), "key")
+
+
+def test_song_plays_are_written_where_they_are_made(spark, tmp_path, monkeypatch):
+    catalogue = spark.createDataFrame([("S1", "Tide", "A1", 0, 61.5, "Ebb", None, None, None)], CATALOGUE)
+    dealt, rebalanced = [], datasets._writer
+    monkeypatch.setattr(datasets, "_writer", lambda df, by, *more: dealt.append(df.columns) or rebalanced(df, by, *more))
+    out, name = str(tmp_path / "lake"), "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(name)
+    for ts in (1541121934796, 1543800000000):  # the second run replaces the first one's month
+        log = spark.createDataFrame([play("Tide", "Ebb", ts)], PLAY)
+        rows = lake.write_log_datasets(spark, log, out, lake.write_catalogue_datasets(spark, catalogue, out)).collect()
+        assert [(r.month, r.song_id) for r in rows] == [(11 if ts < 1543000000000 else 12, "S1")]
+    assert facts.LAKE_FACT_COLUMNS not in dealt
+    assert spark.conf.get(name) == before
