@@ -12,8 +12,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-#: Bytes of text handled at once; a longer text is handled alone.
-SLICE_BYTES = 1 << 21
+#: Bytes of text handled at once; a longer text is handled alone.  Working arrays take about 45 times as much.
+SLICE_BYTES = 1 << 19
 
 _CODES = np.arange(256)
 #: Separators of words made of letters and digits: all ASCII but 0-9, A-Z and a-z.

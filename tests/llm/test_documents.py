@@ -3,13 +3,16 @@
 import random
 import re
 import time
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from starmart.llm import (
     decontamination, licences, near_duplicates, nearest, pieces, private_data, quality, token_totals, toxicity, urls,
 )
+from starmart.llm.words import WHITE_SPACE, shingle_sets, word_slices
 from starmart.session import scratch_path
 
 SCHEMA = "doc_id bigint, text string, lang string, n_words string, size string, label string"
@@ -370,3 +373,15 @@ def test_corpus_pipeline(spark, texts):
     assert out.columns == docs.columns
     kept = {r.doc_id for r in out.collect()}
     assert {0, 1, 3} <= kept and not {4, 5} & kept
+
+
+def test_memory_for_shingles_depends_on_a_slice_of_the_text_only():
+    texts = pa.array([f"{i} songs were played on day {i % 31}, and {i * 7} on the next one" for i in range(150_000)])
+    tracemalloc.start()
+    try:
+        found = sum(len(shingle_sets(words, 5)[0]) for words in word_slices(texts, WHITE_SPACE))
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found == 150_000 * 9
+    assert most < 40_000_000
