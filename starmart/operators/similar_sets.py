@@ -6,6 +6,10 @@ most, which min-hashing picks: the members with the smallest values of two hash
 sets have many such members in common, and small sets are filed under nearly all of their pairs.
 What is found is then counted exactly.
 
+Popular items share a pair with many others that are hardly alike, and counting costs as much as such
+a set has members.  So of two large sets, the chosen members are compared first: the share of hash
+functions that chose the same member estimates the similarity.
+
 Items with equal sets are compared as one.  Where more items share a pair than can be compared with
 each other, they are filed again under triples, and neighbours by size are compared.
 """
@@ -21,6 +25,8 @@ from starmart.session import scratch_path
 HASHES = 64
 #: The most different sets that are compared with each other under one pair.
 SHELF = 256
+#: The part of the wanted similarity that the estimate for two large sets must reach for them to be counted.
+ESTIMATED = 2 / 3
 _LOW = (1 << 32) - 1
 
 
@@ -32,29 +38,36 @@ def _smallest(member: str) -> list[Column]:
 
 
 def _filed(sets: DataFrame) -> DataFrame:
-    """(set_id, size, key): each set under pairs of members, or triples where a pair has too many sets."""
+    """(set_id, size, sketch, key): each set under pairs of members, or triples where a pair has too many sets.
+
+    ``sketch`` has seven bits of each chosen member; sets of up to HASHES members have none."""
     def key(*members: Column) -> Column:
         return F.xxhash64(F.array_sort(F.array(*members)))
 
     after = F.concat(F.slice("chosen", 2, HASHES - 1), F.slice("chosen", 1, 1))
     pairs = F.filter(F.arrays_zip(F.col("chosen").alias("a"), after.alias("b")), lambda p: p["a"] != p["b"])
-    by_pair = sets.select("set_id", "size", F.explode(F.array_distinct(
+    sketch = F.when(F.col("size") > HASHES, F.transform("chosen", lambda m: m.bitwiseAND(F.lit(127)).cast("tinyint"))).alias("sketch")
+    by_pair = sets.select("set_id", "size", sketch, F.explode(F.array_distinct(
         F.transform(pairs, lambda p: key(p["a"], p["b"])))).alias("key"))
     crowded = by_pair.groupBy("key").count().where(F.col("count") > SHELF).select("key")
     by_triple = by_pair.join(crowded, "key", "left_semi").join(sets.select("set_id", "chosen"), "set_id").select(
-        "set_id", "size", F.explode(F.array_distinct(F.transform(
+        "set_id", "size", "sketch", F.explode(F.array_distinct(F.transform(
             "chosen", lambda m: F.xxhash64(F.col("key"), m)))).alias("key"))
     return by_pair.join(crowded, "key", "left_anti").unionByName(by_triple)
 
 
 def _candidates(filed: DataFrame, least: float) -> DataFrame:
-    """Pairs (small, large) of sets that share a shelf and whose sizes allow the similarity."""
+    """Pairs (small, large) of sets that share a shelf and whose sizes and sketches allow the similarity."""
     place = F.row_number().over(Window.partitionBy("key").orderBy("size", "set_id"))
     shelved = filed.withColumn("shelf", F.floor((place - 1) / SHELF))
-    a = shelved.select("key", "shelf", F.col("set_id").alias("small"), F.col("size").alias("small_size"))
-    b = shelved.select("key", "shelf", F.col("set_id").alias("large"), F.col("size").alias("large_size"))
+    a = shelved.select("key", "shelf", F.col("set_id").alias("small"), F.col("size").alias("small_size"),
+                       F.col("sketch").alias("small_sketch"))
+    b = shelved.select("key", "shelf", F.col("set_id").alias("large"), F.col("size").alias("large_size"),
+                       F.col("sketch").alias("large_sketch"))
+    same = F.size(F.filter(F.zip_with("small_sketch", "large_sketch", lambda x, y: x == y), lambda equal: equal))
+    alike = F.col("small_sketch").isNull() | (same >= ESTIMATED * least * HASHES)
     first = F.struct("small_size", "small") < F.struct("large_size", "large")
-    return a.join(b, ["key", "shelf"]).where(first & (F.col("small_size") >= least * F.col("large_size"))).select(
+    return a.join(b, ["key", "shelf"]).where(first & (F.col("small_size") >= least * F.col("large_size")) & alike).select(
         "small", "small_size", "large", "large_size").distinct()
 
 

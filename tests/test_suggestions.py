@@ -53,6 +53,20 @@ def test_crowded_pairs_and_equal_sets(spark, monkeypatch, shelf):
     assert _checked_recall([tuple(r) for r in found], similar) >= (1 if shelf == 256 else 0.9)
 
 
+def test_members_are_counted_for_large_sets_only_if_they_look_alike(spark, monkeypatch):
+    counted = []
+    candidates = similar_sets._candidates
+    monkeypatch.setattr(similar_sets, "_candidates", lambda *a: counted.append(candidates(*a)) or counted[0])
+    # made-up listeners: all songs share 20 of 100, and two songs share 80
+    sets = {f"song{i}": {f"u{j}" for j in range(20)} | {f"u{i}-{j}" for j in range(80)} for i in range(20)}
+    sets["song1"] = {u for u in sets["song1"] if u in sets["song0"]} | set(sorted(sets["song0"] - sets["song1"])[:60]) | {
+        f"v{j}" for j in range(20)}
+    rows = [(name, user) for name, users in sets.items() for user in users]
+    found = similar_sets.most_similar(spark.createDataFrame(rows, "name string, user string"), ["name"], "user").collect()
+    assert {(r.name, r.similar_name, r.common) for r in found} == {("song0", "song1", 80), ("song1", "song0", 80)}
+    assert counted[0].count() <= 10
+
+
 def test_no_plays_give_no_similar_items(spark):
     assert similar_sets.most_similar(spark.createDataFrame([], "name string, user string"), ["name"], "user").count() == 0
 
