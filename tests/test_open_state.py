@@ -1,10 +1,11 @@
+import json
 import os
 
 from pyspark.sql import functions as F
 
 from starmart.operators.sequence import merge_sessions
 from starmart.session import scratch_path
-from starmart.streaming import streams
+from starmart.streaming import jobs, streams
 
 COLS = "user_id int, session_start bigint, session_end bigint, records bigint"
 
@@ -35,3 +36,24 @@ def test_sessions_inside_and_beside_each_other(spark):
     rows = [(1, 0, 100, 1), (1, 20, 30, 1), (1, 109, 109, 1), (1, 120, 121, 1), (None, 5, 6, 1), (None, 7, 9, 1)]
     merged = merge_sessions(spark.createDataFrame(rows, COLS), "user_id", 10, ["records"]).collect()
     assert sorted(map(tuple, merged), key=str) == sorted([(1, 0, 109, 3), (1, 120, 121, 1), (None, 5, 9, 2)], key=str)
+
+
+def test_seen_records_are_kept_in_few_partitions_without_copying_them(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(streams, "STATE_PARTS", 1)
+    parts = spark.conf.get("spark.sql.shuffle.partitions")
+    folder = tmp_path / "landing/log_data/2018/11"
+    folder.mkdir(parents=True)
+    # made-up records: the second file repeats one of the first
+    for i, times in enumerate([(1, 2, 2), (2, 3)]):
+        (folder / f"{i}.json").write_text("".join(json.dumps({"ts": ts, "page": "Home"}) + "\n" for ts in times))
+        os.utime(folder / f"{i}.json", (1000 + i, 1000 + i))
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "40")
+        found = jobs.dedup_records(spark, str(tmp_path / "landing"), str(tmp_path / "job")).collect()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", parts)
+    assert sorted((os.path.basename(r.src_file), r.ts) for r in found) == [("0.json", 1), ("0.json", 2), ("1.json", 3)]
+    state = [name for _, _, names in os.walk(tmp_path / "job/checkpoint/state") for name in names]
+    assert any(name.endswith(".changelog") for name in state) and not any(name.endswith(".delta") for name in state)
+    assert len([d for d in os.listdir(tmp_path / "job/checkpoint/state/0") if d.isdigit()]) == spark.sparkContext.defaultParallelism
