@@ -54,6 +54,17 @@ def test_dense_identity_handles_a_hot_group_of_copies(spark):
         {(r.k, r.v): r.id for r in again if r.k != "hot"}
 
 
+def test_numbered_rows_are_spread_again_only_if_very_many_are_equal(spark, capsys):
+    rows = spark.createDataFrame([(i % 50,) for i in range(200)], "v int")
+    for copies, spread in ((4, False), (3, True)):
+        out = dense_identity(rows, "id", copies_per_chunk=copies)
+        assert sorted(r.id for r in out.collect()) == list(range(200))
+        capsys.readouterr()
+        out.explain()
+        done = capsys.readouterr().out.split("== Initial Plan ==")[0]
+        assert "Final Plan" in done and ("hashpartitioning(_first" in done) == spread
+
+
 def test_identity_key_is_dense(spark, sf001):
     ids = [r.event_id for r in pr.identity_key(spark, sf001).select("event_id").collect()]
     assert sorted(ids) == list(range(len(ids)))
